@@ -110,14 +110,23 @@ def propagate_states(history: DataFrame, offsets_min: Sequence[int] = (0, 720, 1
     return out.select("norad_id", "epoch", "offset_min", *sgp4.STATE_COLUMNS, "status")
 
 
+def paired_sets(history: DataFrame, *, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Decoded element sets with their predecessor's decoded elements attached."""
+    sets = decoded_sets(history)
+    return attach_previous(sets, ELEMENTS + ["gp_id"], bucket_us=bucket_us)
+
+
 def residual_rows(history: DataFrame, *, bucket_us: int = DEFAULT_BUCKET_US, engine: str = "arrow") -> DataFrame:
     """Tracking residuals with the current row's descriptive columns.
 
     Every row with a predecessor gives one row; a failed prediction of
     either set nulls the measures but keeps the row and its statuses.
     """
-    sets = decoded_sets(history)
-    paired = attach_previous(sets, ELEMENTS + ["gp_id"], bucket_us=bucket_us)
+    return residuals_from_pairs(paired_sets(history, bucket_us=bucket_us), engine=engine)
+
+
+def residuals_from_pairs(paired: DataFrame, *, engine: str = "arrow") -> DataFrame:
+    """Residual measures of already paired sets (see :func:`paired_sets`)."""
     tsince = (F.col("tle_epoch_us") - F.col("prev_tle_epoch_us")) / F.lit(MICROS_PER_MINUTE)
     paired = paired.withColumn("_prev_ok", F.col("prev_valid") & F.col("tle_epoch_us").isNotNull())
     cur = _propagate(paired, "", F.lit(0.0), "cur_", engine=engine)
