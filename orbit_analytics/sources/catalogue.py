@@ -100,13 +100,14 @@ def build_catalogue(flat: DataFrame) -> DataFrame:
     """One typed row per catalogued payload.
 
     When a catalogue number appears in several fetched items, the item of
-    the latest fetch wins (ties to the larger fetch id), so a refetch that
+    the latest fetch wins (ties to the larger fetch id, then the later
+    page and position), so a refetch that
     corrects a mass replaces the older value.
     """
     payloads = filter_payloads(flat)
     attrs = [c for c in CATALOGUE_COLUMNS[1:15]]
     latest = payloads.groupBy("norad_id").agg(
-        F.max_by(F.struct(*attrs), F.struct("fetched_at", "fetch_id")).alias("_item")
+        F.max_by(F.struct(*attrs), F.struct("fetched_at", "fetch_id", "page_number", "item_pos")).alias("_item")
     )
     out = latest.select("norad_id", *[F.col(f"_item.{c}").alias(c) for c in attrs])
     return out.select(
