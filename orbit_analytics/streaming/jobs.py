@@ -46,14 +46,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_latest_elements(spark: SparkSession, base: str) -> DataFrame:
+def stream_latest_elements(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Each object's newest element set, kept up to date as sets land.
 
     Among equal epochs the smallest gp_id wins, and its earliest landing
     time is kept; a late older set never replaces a newer one.
     """
     path = log_path(spark, "latest_elements", base)
-    rows = read_stream(spark, base, "element_sets").select(
+    rows = read_stream(spark, base, "element_sets", max_files).select(
         F.col("norad_cat_id").alias("norad_id"), parse_iso_ntz("epoch").alias("epoch"), "gp_id",
         "tle_line1", "tle_line2", "landed_at",
     ).where(F.col("epoch").isNotNull() & F.col("norad_id").isNotNull())
@@ -157,15 +157,15 @@ RESIDUAL_SCHEMA = (
 )
 
 
-def maintained_residuals(spark: SparkSession, base: str) -> DataFrame:
+def maintained_residuals(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Residuals kept current by the element-set stream, with the landing time of each current set."""
-    path = _maintain_pairs(spark, base, "residuals", True)
+    path = _maintain_pairs(spark, base, "residuals", True, max_files)
     return read_latest(spark, f"{path}/pairs", ["norad_id", "epoch"], RESIDUAL_SCHEMA)
 
 
-def stream_residuals(spark: SparkSession, base: str) -> DataFrame:
+def stream_residuals(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Tracking residuals maintained as sets land; a late set corrects its successor."""
-    return maintained_residuals(spark, base).select(*RESIDUAL_COLUMNS)
+    return maintained_residuals(spark, base, max_files).select(*RESIDUAL_COLUMNS)
 
 
 def stream_daily_error_stats(spark: SparkSession, base: str, late_after_s: int = LATE_AFTER_S) -> DataFrame:
@@ -184,9 +184,10 @@ def stream_daily_error_stats(spark: SparkSession, base: str, late_after_s: int =
     )
 
 
-def stream_update_gap_alerts(spark: SparkSession, base: str, max_gap_h: float = 72) -> DataFrame:
+def stream_update_gap_alerts(spark: SparkSession, base: str, max_gap_h: float = 72,
+                             max_files: int | None = None) -> DataFrame:
     """Open alerts: gaps longer than ``max_gap_h`` hours; a gap split by a late set is retracted."""
-    path = _maintain_pairs(spark, base, "gaps", False)
+    path = _maintain_pairs(spark, base, "gaps", False, max_files)
     pairs = read_latest(spark, f"{path}/pairs", ["norad_id", "epoch"],
                         "norad_id bigint, epoch timestamp_ntz, prev_epoch timestamp_ntz, gp_id bigint, "
                         "gap_s double, landed_at timestamp_ntz")
