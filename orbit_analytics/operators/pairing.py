@@ -32,16 +32,24 @@ def attach_previous(
     """Add ``prefix + c`` for ``order`` and every column in ``carry``.
 
     ``order`` must be unique per ``key``.  Rows without a predecessor are
-    dropped unless ``keep_first``.
+    dropped unless ``keep_first``.  A ``_bucket`` column already present
+    (from :func:`..sources.history.clean_history` with ``bucket_us``) is
+    used as it is, keeping the partitioning it came with.
     """
     fields = [order, *[c for c in carry if c != order]]
-    bucketed = df.withColumn("_bucket", F.floor(ntz_micros(order) / F.lit(bucket_us)).cast("long"))
+    if "_bucket" in df.columns:
+        bucketed = df
+    else:
+        bucketed = df.withColumn("_bucket", F.floor(ntz_micros(order) / F.lit(bucket_us)).cast("long"))
     row = F.struct(*[F.col(c) for c in fields])
 
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order)
-    with_lag = bucketed.withColumn("_prev", F.lag(row).over(in_bucket))
+    with_lag = (bucketed.withColumn("_prev", F.lag(row).over(in_bucket))
+                .withColumn("_is_last", F.lead(F.lit(1)).over(in_bucket).isNull()))
 
-    last_of_bucket = bucketed.groupBy(key, "_bucket").agg(F.max_by(row, F.col(order)).alias("_last"))
+    # Last row of every bucket, taken from the same windowed rows so the
+    # history is shuffled once; one row per (object, bucket).
+    last_of_bucket = with_lag.where(F.col("_is_last")).select(key, "_bucket", row.alias("_last"))
     by_object = Window.partitionBy(key).orderBy("_bucket")
     handover = (
         last_of_bucket
@@ -51,7 +59,7 @@ def attach_previous(
     )
     joined = with_lag.join(handover, [key, "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    out = joined.withColumns({f"{prefix}{c}": prev[c] for c in fields}).drop("_prev", "_carry", "_bucket")
+    out = joined.withColumns({f"{prefix}{c}": prev[c] for c in fields}).drop("_prev", "_carry", "_bucket", "_is_last")
     if not keep_first:
         out = out.where(F.col(f"{prefix}{order}").isNotNull())
     return out

@@ -31,6 +31,10 @@ DECODED_COLUMNS = [
     "eccentricity", "argp_deg", "mean_anomaly_deg", "mean_motion_rev_day", "rev_number", "valid",
 ]
 
+# History columns the residual jobs read.
+PAIRING_INPUT_COLUMNS = ["norad_id", "epoch", "gp_id", "cospar_id", "rcs_size", "eccentricity", "bstar",
+                         "tle_line1", "tle_line2"]
+
 RESIDUAL_COLUMNS = [
     "norad_id", "epoch", "prev_epoch", "gap_s",
     "err_x_km", "err_y_km", "err_z_km", "err_cross_km", "err_along_km", "err_radial_km",
@@ -52,6 +56,7 @@ def decoded_sets(history: DataFrame) -> DataFrame:
         F.col("eccentricity").alias("hist_eccentricity"),
         F.col("bstar").alias("hist_bstar"),
         "cospar_id", "rcs_size", "tle_line1", "tle_line2",
+        *[c for c in ("_bucket",) if c in history.columns],
     )
     return with_decoded(base)
 

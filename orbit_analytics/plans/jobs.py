@@ -165,13 +165,13 @@ def object_extremes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ephemeris_grid(spark: SparkSession, base: str, step_min: int = 60) -> DataFrame:
-    return S.ephemeris_grid(Store(spark, base).history, step_min)
+    return S.ephemeris_grid(Store(spark, base).pairing_history, step_min)
 
 
 def build_residuals(spark: SparkSession, base: str) -> DataFrame:
     s = Store(spark, base)
     t = s.tables
-    return O.build_residuals(s.history, t.run_requests, s.catalogue, t.ignore_list)
+    return O.build_residuals(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list)
 
 
 def launch_observations(spark: SparkSession, base: str) -> DataFrame:

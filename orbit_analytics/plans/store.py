@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import observations as O
-from ..operators.residuals import RESIDUAL_COLUMNS, residual_rows
+from ..operators.pairing import DEFAULT_BUCKET_US
+from ..operators.residuals import PAIRING_INPUT_COLUMNS, RESIDUAL_COLUMNS, residual_rows
 from ..sources import catalogue as C
 from ..sources import history as H
 from ..sources.tables import Tables
@@ -39,9 +40,14 @@ class Store:
     def history(self) -> DataFrame:
         return H.clean_history(self.tables.element_sets)
 
+    @cached_property
+    def pairing_history(self) -> DataFrame:
+        """Clean history with only the columns residuals need, partitioned for pairing."""
+        return H.clean_history(self.tables.element_sets, PAIRING_INPUT_COLUMNS, bucket_us=DEFAULT_BUCKET_US)
+
     @cached_property
     def residual_rows(self) -> DataFrame:
-        return residual_rows(self.history, engine=self.engine)
+        return residual_rows(self.pairing_history, engine=self.engine)
 
     @cached_property
     def residuals(self) -> DataFrame:
@@ -50,7 +56,7 @@ class Store:
     @cached_property
     def observations(self) -> DataFrame:
         t = self.tables
-        return O.launch_observations(self.history, t.run_requests, self.catalogue, t.ignore_list,
+        return O.launch_observations(self.pairing_history, t.run_requests, self.catalogue, t.ignore_list,
                                      engine=self.engine)
 
     def run_observations(self, run: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timecols import parse_iso_ntz
+from ..functions.timecols import ntz_micros, parse_iso_ntz
 from ..functions.tle import first_failed_check
 
 DOUBLE_ELEMENTS = [
@@ -49,20 +49,33 @@ def typed_history(element_sets: DataFrame) -> DataFrame:
     return typed.where(F.col("epoch").isNotNull() & F.col("norad_id").isNotNull())
 
 
-def clean_history(element_sets: DataFrame) -> DataFrame:
+def clean_history(element_sets: DataFrame, columns: list[str] | None = None,
+                  bucket_us: int | None = None) -> DataFrame:
     """One typed row per (norad_id, epoch): the earliest-published record.
 
     Exact repeats share a gp_id, and among rows of the same object and
-    epoch the smallest gp_id wins.  The choice is an aggregation, so
-    copies collapse in the map-side partial aggregate before any shuffle,
-    however many copies one record has.
+    epoch the smallest gp_id wins.  ``columns`` limits the payload carried
+    (so the scan reads only those columns).
+
+    Without ``bucket_us`` the choice is a plain aggregate whose map-side
+    partial collapses copies before the shuffle.  With ``bucket_us`` the
+    rows are hash-partitioned once by (norad_id, time bucket) and the
+    output keeps that partitioning and a ``_bucket`` column, so the
+    per-object pairing that follows (:mod:`..operators.pairing`) needs no
+    second shuffle of the history and a hot object is spread over its
+    buckets.
     """
     typed = typed_history(element_sets)
-    payload = [c for c in CLEAN_COLUMNS if c not in ("norad_id", "epoch")]
-    best = typed.groupBy("norad_id", "epoch").agg(
-        F.min_by(F.struct(*payload), F.col("gp_id")).alias("_row")
-    )
-    return best.select("norad_id", "epoch", *[F.col(f"_row.{c}").alias(c) for c in payload])
+    wanted = CLEAN_COLUMNS if columns is None else [c for c in CLEAN_COLUMNS if c in columns or c == "gp_id"]
+    payload = [c for c in wanted if c not in ("norad_id", "epoch")]
+    keys = ["norad_id", "epoch"]
+    if bucket_us is not None:
+        typed = typed.withColumn("_bucket", F.floor(ntz_micros("epoch") / F.lit(int(bucket_us))).cast("long"))
+        typed = typed.repartition("norad_id", "_bucket")
+        keys = ["norad_id", "_bucket", "epoch"]
+    best = typed.groupBy(*keys).agg(F.min_by(F.struct(*payload), F.col("gp_id")).alias("_row"))
+    extra = ["_bucket"] if bucket_us is not None else []
+    return best.select("norad_id", "epoch", *[F.col(f"_row.{c}").alias(c) for c in payload], *extra)
 
 
 def filter_epoch_range(history: DataFrame, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDOW[1]) -> DataFrame:
