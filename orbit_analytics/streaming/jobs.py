@@ -14,11 +14,11 @@ patterns are used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import floor_to_step, parse_iso_ntz, seconds_between
-from ..operators.pairing import attach_previous
+from ..functions.timecols import floor_to_step, ntz_micros, parse_iso_ntz, seconds_between
+from ..operators.pairing import DEFAULT_BUCKET_US, attach_previous
 from ..operators.residuals import RESIDUAL_COLUMNS, paired_sets, residuals_from_pairs
 from ..sources.history import clean_history
 from ..sources.tables import SCHEMAS, table_path
@@ -100,29 +100,44 @@ def fetch_health_hourly(spark: SparkSession, base: str) -> DataFrame:
 class PairMaintainer:
     """Keeps a cleaned history and the rows that depend on each set's predecessor.
 
-    ``history/`` is a log of cleaned batch rows; ``pairs/`` an upsert log of
-    one row per (norad_id, epoch) with a predecessor.  Each micro-batch
-    recomputes the pairs of the sets it brings and of their successors,
-    over the stored history of the objects it touches only.
+    ``history/`` is a log of the landed rows of every batch; ``pairs/`` an
+    upsert log of one row per (norad_id, epoch) with a predecessor.  Each
+    micro-batch recomputes the pairs of the sets it brings and of their
+    successors.  It re-reads only the days it touches and the nearest
+    non-empty day before and after each of them, so a frequently updated
+    object costs a few days of history per batch, not its whole history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, propagate: bool):
+    def __init__(self, spark: SparkSession, path: str, propagate: bool, bucket_us: int = DEFAULT_BUCKET_US):
         self.spark = spark
         self.path = path
         self.propagate = propagate
+        self.bucket_us = bucket_us
 
-    def history(self, max_batch: int) -> DataFrame:
-        log = self.spark.read.parquet(f"{self.path}/history").where(F.col("batch_id") <= max_batch).drop("batch_id")
-        return log
+    def _bucket(self, ts: str) -> F.Column:
+        return F.floor(ntz_micros(parse_iso_ntz(ts)) / F.lit(self.bucket_us)).cast("long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{self.path}/history", batch_id)
+        log = (self.spark.read.parquet(f"{self.path}/history").where(F.col("batch_id") <= batch_id)
+               .drop("batch_id").withColumn("_day", self._bucket("epoch")))
         touched = clean_history(batch).select("norad_id", "epoch").distinct()
-        raw = self.history(batch_id)
-        objects = touched.select("norad_id").distinct()
-        hist = clean_history(raw.join(objects.withColumnRenamed("norad_id", "norad_cat_id"), "norad_cat_id",
-                                      "left_semi"))
-        landed = (raw.groupBy("gp_id").agg(F.min("landed_at").alias("landed_at")))
+        touched_days = (batch.select(F.col("norad_cat_id").alias("norad_id"), self._bucket("epoch").alias("_day"))
+                        .where(F.col("_day").isNotNull()).distinct())
+        objects = touched_days.select("norad_id").distinct()
+        mine = log.join(objects.withColumnRenamed("norad_id", "norad_cat_id"), "norad_cat_id", "left_semi")
+        # Non-empty days of the touched objects: one row per (object, day).
+        days = mine.select(F.col("norad_cat_id").alias("norad_id"), "_day").where(F.col("_day").isNotNull()).distinct()
+        w = Window.partitionBy("norad_id").orderBy("_day")
+        around = days.select("norad_id", "_day", F.lag("_day").over(w).alias("_before"),
+                             F.lead("_day").over(w).alias("_after"))
+        near = around.join(touched_days, ["norad_id", "_day"], "left_semi").select(
+            "norad_id", F.explode(F.array("_day", "_before", "_after")).alias("_day")
+        ).where(F.col("_day").isNotNull()).distinct()
+        rows = mine.join(near.withColumnRenamed("norad_id", "norad_cat_id"), ["norad_cat_id", "_day"], "left_semi")
+        rows = rows.drop("_day")
+        hist = clean_history(rows)
+        landed = rows.groupBy("gp_id").agg(F.min("landed_at").alias("landed_at"))
         marks = touched.withColumn("_t", F.lit(True))
         if self.propagate:
             paired = paired_sets(hist)
@@ -133,12 +148,12 @@ class PairMaintainer:
                      ["norad_id", "prev_epoch"], "left")
                .where(F.col("_t").isNotNull() | F.col("_tp").isNotNull()).drop("_t", "_tp"))
         if self.propagate:
-            rows = residuals_from_pairs(hit).select(*RESIDUAL_COLUMNS, "gp_id")
+            out = residuals_from_pairs(hit).select(*RESIDUAL_COLUMNS, "gp_id")
         else:
-            rows = hit.select("norad_id", "epoch", "prev_epoch", "gp_id",
-                              seconds_between("prev_epoch", "epoch").alias("gap_s"))
-        rows = rows.join(landed, "gp_id", "left")
-        write_batch(rows, f"{self.path}/pairs", batch_id)
+            out = hit.select("norad_id", "epoch", "prev_epoch", "gp_id",
+                             seconds_between("prev_epoch", "epoch").alias("gap_s"))
+        out = out.join(landed, "gp_id", "left")
+        write_batch(out, f"{self.path}/pairs", batch_id)
 
 
 def _maintain_pairs(spark: SparkSession, base: str, job: str, propagate: bool, max_files: int | None = None) -> str:
