@@ -1,0 +1,31 @@
+"""Incremental refresh of the residual store.
+
+Objects whose stored residuals already cover a request window are
+skipped; the others (and every object of a forced request) are
+recomputed and written over their own folders only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..sources.store_io import stored_file_records, write_residuals
+from .observations import request_residuals, requested_objects
+from .requests import incremental_refresh
+
+
+def refresh_residuals(history: DataFrame, requests: DataFrame, catalogue: DataFrame, ignore_list: DataFrame,
+                      stored_files: DataFrame, path: str, *, engine: str = "arrow") -> DataFrame:
+    """Recompute and store residuals of the objects marked 'compute'; return their new file records.
+
+    Repeated requests are merged first, so an object asked for twice with
+    the same window is computed once.
+    """
+    decisions = incremental_refresh(requests, catalogue, ignore_list, stored_files)
+    todo = decisions.where(F.col("action") == "compute").select("request_id", "norad_id")
+    objects = requested_objects(requests, catalogue, ignore_list).join(todo, ["request_id", "norad_id"], "left_semi")
+    rows = request_residuals(history, objects, engine=engine)
+    write_residuals(rows, path)
+    windows = objects.select("norad_id", "window_start", "window_end").distinct()
+    return stored_file_records(rows.select("launch_id", "norad_id"), path, windows)
