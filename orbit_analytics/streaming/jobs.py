@@ -108,23 +108,33 @@ class PairMaintainer:
     object costs a few days of history per batch, not its whole history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, propagate: bool, bucket_us: int = DEFAULT_BUCKET_US):
+    def __init__(self, spark: SparkSession, path: str, propagate: bool, bucket_us: int = DEFAULT_BUCKET_US,
+                 object_slices: int = 64):
         self.spark = spark
         self.path = path
         self.propagate = propagate
         self.bucket_us = bucket_us
+        self.object_slices = object_slices
+
+    def _slice(self, col: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.object_slices)).cast("int")
 
     def _bucket(self, ts: str) -> F.Column:
         return F.floor(ntz_micros(parse_iso_ntz(ts)) / F.lit(self.bucket_us)).cast("long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{self.path}/history", batch_id)
-        log = (self.spark.read.parquet(f"{self.path}/history").where(F.col("batch_id") <= batch_id)
-               .drop("batch_id").withColumn("_day", self._bucket("epoch")))
+        # The history log is sliced by an object hash, so a batch reads only
+        # the slices of the objects it touches.
+        write_batch(batch.withColumn("_slice", self._slice("norad_cat_id")), f"{self.path}/history", batch_id,
+                    ("_slice",))
         touched = clean_history(batch).select("norad_id", "epoch").distinct()
         touched_days = (batch.select(F.col("norad_cat_id").alias("norad_id"), self._bucket("epoch").alias("_day"))
                         .where(F.col("_day").isNotNull()).distinct())
         objects = touched_days.select("norad_id").distinct()
+        slices = [r["s"] for r in objects.select(self._slice("norad_id").alias("s")).distinct().collect()]
+        log = (self.spark.read.parquet(f"{self.path}/history")
+               .where((F.col("batch_id") <= batch_id) & F.col("_slice").isin(slices))
+               .drop("batch_id", "_slice").withColumn("_day", self._bucket("epoch")))
         mine = log.join(objects.withColumnRenamed("norad_id", "norad_cat_id"), "norad_cat_id", "left_semi")
         # Non-empty days of the touched objects: one row per (object, day).
         days = mine.select(F.col("norad_cat_id").alias("norad_id"), "_day").where(F.col("_day").isNotNull()).distinct()

@@ -22,11 +22,15 @@ def log_path(spark: SparkSession, job: str, base: str) -> str:
     return work_dir(spark, f"streams/{job}/{digest}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id``, replacing a retried write."""
+def write_batch(df: DataFrame, path: str, batch_id: int, sub_partitions: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows as partition ``batch_id``, replacing a retried write.
+
+    ``sub_partitions`` split each batch further (by an object hash, say) so
+    that readers can prune to the part they need.
+    """
     (df.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy("batch_id", *sub_partitions).parquet(path))
 
 
 def read_latest(spark: SparkSession, path: str, key: list[str], schema: str | None = None,
