@@ -109,7 +109,7 @@ class PairMaintainer:
     """
 
     def __init__(self, spark: SparkSession, path: str, propagate: bool, bucket_us: int = DEFAULT_BUCKET_US,
-                 object_slices: int = 64):
+                 object_slices: int = 16):
         self.spark = spark
         self.path = path
         self.propagate = propagate
@@ -123,6 +123,13 @@ class PairMaintainer:
         return F.floor(ntz_micros(parse_iso_ntz(ts)) / F.lit(self.bucket_us)).cast("long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         # The history log is sliced by an object hash, so a batch reads only
         # the slices of the objects it touches.
         write_batch(batch.withColumn("_slice", self._slice("norad_cat_id")), f"{self.path}/history", batch_id,
@@ -145,7 +152,9 @@ class PairMaintainer:
             "norad_id", F.explode(F.array("_day", "_before", "_after")).alias("_day")
         ).where(F.col("_day").isNotNull()).distinct()
         rows = mine.join(near.withColumnRenamed("norad_id", "norad_cat_id"), ["norad_cat_id", "_day"], "left_semi")
-        rows = rows.drop("_day")
+        # Read by the cleaning and the landing-time branches: kept in memory
+        # for this batch (recomputable from the log if an executor is lost).
+        rows = rows.drop("_day").persist()
         hist = clean_history(rows)
         landed = rows.groupBy("gp_id").agg(F.min("landed_at").alias("landed_at"))
         marks = touched.withColumn("_t", F.lit(True))
@@ -164,6 +173,7 @@ class PairMaintainer:
                              seconds_between("prev_epoch", "epoch").alias("gap_s"))
         out = out.join(landed, "gp_id", "left")
         write_batch(out, f"{self.path}/pairs", batch_id)
+        rows.unpersist()
 
 
 def _maintain_pairs(spark: SparkSession, base: str, job: str, propagate: bool, max_files: int | None = None) -> str:
