@@ -73,6 +73,7 @@ def test_decode_fields(spark):
 
 def test_bad_text_is_invalid_and_keeps_row(spark):
     rows = pair_rows()
+    # A checksum deliberately corrupted for the test.
     broken = CURRENT[0][:-1] + "7", CURRENT[1]
     rows[1] = rows[1][:7] + broken
     out = tracking_residuals(history(spark, rows)).collect()
