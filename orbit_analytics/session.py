@@ -30,7 +30,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         # A single-machine session has no executors to lose: a fresh folder
         # of this run stands in for the shared one.
         configured = tempfile.mkdtemp(prefix="orbit-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
