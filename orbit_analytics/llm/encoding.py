@@ -15,6 +15,8 @@ import numpy as np
 
 #: Words kept by a worker; the cache starts afresh beyond this.
 CACHE_WORDS = 1_000_000
+#: A run of these after a letter or digit is always split off a word.
+ENDINGS = ".,;:!?#$%&*()[]\"-"
 
 
 class TextEncoder:
@@ -32,10 +34,19 @@ class TextEncoder:
         self.words: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode unseen pieces, joined by spaces into a few long texts."""
+        """Encode unseen pieces; what is left without their endings is joined by spaces into a few long texts."""
         if len(self.words) + len(pieces) > CACHE_WORDS:
             self.words.clear()
-        new = [p for p in pieces if p and not p[0].isspace() and p[0] != "᠎"]
+        ended, new = [], set()
+        for piece in pieces:
+            if piece and not piece[0].isspace() and piece[0] != "\u180e":
+                word = piece.rstrip(ENDINGS)
+                if word != piece and word and word[-1].isalnum():
+                    ended.append((piece, word, piece[len(word):]))
+                    piece = word
+                if piece not in self.words:
+                    new.add(piece)
+        new = list(new)
         chunks = [new[i:i + 2000] for i in range(0, len(new), 2000)]
         for chunk, encoded in zip(chunks, self.tokenizer.encode_batch_fast([" " + " ".join(c) for c in chunks], add_special_tokens=False)):
             ids = np.array(encoded.ids, self.dtype)
@@ -45,6 +56,9 @@ class TextEncoder:
             data, size = ids.tobytes(), self.dtype.itemsize
             bounds = (np.append(starts, len(ids)) * size).tolist()
             self.words.update(zip(chunk, [data[a:b] for a, b in zip(bounds, bounds[1:])]))
+        endings = list({ending for _, _, ending in ended})
+        ids = {e: np.array(x.ids, self.dtype).tobytes() for e, x in zip(endings, self.tokenizer.encode_batch_fast(endings, add_special_tokens=False))}
+        self.words.update([(piece, self.words[word] + ids[ending]) for piece, word, ending in ended])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed integers of ``dtype``; null counts as empty."""

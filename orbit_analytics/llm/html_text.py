@@ -134,8 +134,8 @@ def main_blocks(found: list[Block], short: int = 70, link_share: float = 0.33, s
     kept = []
     for i, (block, label) in enumerate(zip(found, labels)):
         if label is None:
-            sides = [side[i] for side in (before, after) if i in side]
-            # Neighbours that agree decide; else the nearer one; a marked article with none is all text.
+            sides = [side[i] for side in (after, before) if i in side]
+            # The nearer neighbour decides; of two as near the following one, as a headline goes with its text.
             label = min(sides, key=lambda s: abs(s[0] - i))[1] if sides else marks_article
         if label:
             kept.append(block.text)

@@ -33,8 +33,8 @@ class Profiles(NamedTuple):
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Each code point's own number if it is a letter, else 0."""
-    return np.array([c if chr(c).isalpha() else 0 for c in range(0x110000)], np.int64)
+    """Each code point's own number if it is a letter, else 1, for the gap between words."""
+    return np.array([c if chr(c).isalpha() else 1 for c in range(0x110000)], np.int64)
 
 
 def top_grams(text: str) -> np.ndarray:
@@ -44,11 +44,11 @@ def top_grams(text: str) -> np.ndarray:
     """
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = _letters()[points]
-    codes = codes[np.append(True, (codes[1:] | codes[:-1]) > 0)]  # one gap between words
+    codes = codes[np.append(True, np.maximum(codes[1:], codes[:-1]) > 1)]  # one gap is enough
     if len(codes) < 2:
         return np.array([], np.int64)
     pairs = codes[:-1] << 21 | codes[1:]
-    grams = np.concatenate([codes[codes > 0], pairs, pairs[:-1] << 21 | codes[2:]])
+    grams = np.concatenate([codes[codes > 1], pairs, pairs[:-1] << 21 | codes[2:]])
     grams.sort()
     starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
     counts = np.diff(np.append(starts, len(grams)))

@@ -256,7 +256,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     candidates = connected_components(span_lists(list_entries(docs, np.stack([shingles[order], places.astype(np.uint64)]))))
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    one = rows.groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    one = rows.groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("least_id"))
     chosen = (candidates.join(sizes, "component").join(one, F.col("node") == F.col("set"))
               .select("component", "blocks", "set", F.col("row.doc_id").alias("row_id"), F.col("row.text_hash").alias("text_hash"))
               .checkpoint())
@@ -265,7 +265,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     linked = connected_components(check_links(texts))
 
     grouped = one.join(linked, F.col("set") == F.col("node"), "left").select(
-        "set", F.coalesce("component", "set").alias("component"), F.col("row.doc_id").alias("least_id"))
+        "set", F.coalesce("component", "set").alias("component"), "least_id")
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     labels = grouped.join(least, "component").select("set", "component_id")
     return rows.join(labels, "set", "left").select(
