@@ -14,7 +14,7 @@ inside them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from math import ceil, comb
 
 import numpy as np
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbit_analytics.llm.batches import text_slices
 from orbit_analytics.llm.components import connected_components
 from orbit_analytics.llm.shingles import STEP, mix, shingle_sets, signature
 
@@ -30,7 +31,7 @@ LIST_ROWS = 4
 #: Most frequent shingles whose frequency orders the lists; the order only affects speed.
 FREQUENT = 500_000
 #: Shingles counted at a time by a task, and copies there from which one is reported.
-COUNT_BLOCK, COUNT_LEAST = 1 << 22, 4
+COUNT_BLOCK, COUNT_LEAST = 1 << 21, 4
 #: Sets compared with each other in one place; larger components are split into blocks.
 BLOCK_SETS = 256
 #: Rows up to which a table of three numbers a row is broadcast (about 30 MB).
@@ -66,7 +67,7 @@ def read_sets(docs: DataFrame) -> DataFrame:
                 [none, none, none, none, pa.array(shingles[often].view(np.int64)), pa.array(copies[often])], names)
 
         names = [field.split()[0] for field in schema.split(", ")]
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             sets = shingle_sets(batch.column(2).to_pylist())
             marks = [signature(s) if len(s) else None for s in sets]
             none = pa.nulls(len(sets), pa.int64())
@@ -110,7 +111,7 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             columns: list[list[np.ndarray]] = [[np.array([], np.int64)] for _ in range(4)]
             for own in shingle_sets(batch.column(0).to_pylist()):
                 mark = signature(own) if len(own) else None
@@ -147,7 +148,7 @@ def span_lists(entries: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.array([], np.int64)] * 4
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             if batch is not None:
                 held = [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns)]
                 if not len(held[0]) or held[0][0] == held[0][-1]:
@@ -214,7 +215,7 @@ def check_links(texts: DataFrame) -> DataFrame:
                 marks = list(group)
                 yield from ((marks[i], marks[low]) for i, low in enumerate(link_sets(list(group.values()))) if i != low)
 
-        for batch in (*batches, None):
+        for batch in chain(text_slices(batches, 3), [None]):
             found: list[tuple[int, int]] = []
             if batch is None:
                 found += edges()

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orbit_analytics.llm.batches import text_slices
 from orbit_analytics.llm.encoding import encoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, per_sequence long, part long, rank long"
@@ -47,7 +48,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, p
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder(tokenizer), TaskContext.get().partitionId()
         ranks: dict[int, int] = {}
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             rows, data = [], []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode.encode(batch.column(1).to_pylist())):
                 ids = np.append(np.frombuffer(ids, encode.dtype), end_id).astype("<u4")
@@ -59,7 +60,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, p
                     start += length
                     if with_ids:
                         data.append(own)
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 8
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
             names = [field.split()[0] for field in PIECES.split(", ")]
             if with_ids:
                 columns, names = [*columns, pa.array(data, pa.binary())], [*names, "ids"]

@@ -7,7 +7,7 @@ import numpy as np
 SHINGLE_WORDS = 5
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text hashed at a time; a longer text is hashed on its own.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 19
 
 
 def mix(value: np.ndarray) -> np.ndarray:

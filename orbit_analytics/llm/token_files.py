@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orbit_analytics.llm.batches import text_slices
 from orbit_analytics.llm.encoding import encoder
 from orbit_analytics.llm.folders import open_folder
 
@@ -48,9 +49,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         encode, part = encoder(tokenizer), TaskContext.get().partitionId()
         name, end = f"{part:06d}-{uuid.uuid4().hex}", np.array([end_id], encode.dtype).tobytes()
         documents, position, files = 0, 0, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_slices(batches, 1):
             if files is None:
                 files = [fs.open_output_stream(f"{path}/{name}.{kind}") for kind in ("ids", "offsets", "docs")]
                 files[1].write(np.array([0], "<i8").tobytes())
