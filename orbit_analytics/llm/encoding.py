@@ -13,8 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words kept by a worker; the cache starts afresh beyond this.
-CACHE_WORDS = 1_000_000
+#: Words kept by a worker; beyond this, only those in the texts at hand stay, the frequent ones among them.
+CACHE_WORDS = 600_000
 #: A run of these after a letter or digit is always split off a word.
 ENDINGS = ".,;:!?#$%&*()[]\"-"
 
@@ -35,8 +35,6 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode unseen pieces; what is left without their endings is joined by spaces into a few long texts."""
-        if len(self.words) + len(pieces) > CACHE_WORDS:
-            self.words.clear()
         ended, new = [], set()
         for piece in pieces:
             if piece and not piece[0].isspace() and piece[0] != "\u180e":
@@ -63,11 +61,11 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed integers of ``dtype``; null counts as empty."""
         split = [(t or "").split(" ") for t in texts]
-        unseen = set().union(*(s[1:] for s in split)) - self.words.keys()
-        if unseen:
-            if len(self.words) + len(unseen) > CACHE_WORDS:
-                unseen = set().union(*(s[1:] for s in split))
-            self._learn(unseen)
+        present = set().union(*(s[1:] for s in split))
+        unseen = present - self.words.keys()
+        if len(self.words) + len(unseen) > CACHE_WORDS:
+            self.words = {word: self.words[word] for word in present - unseen}
+        self._learn(unseen)
         heads = self.tokenizer.encode_batch_fast([s[0] for s in split], add_special_tokens=False)
         out = []
         for text, pieces, head in zip(texts, split, heads):

@@ -116,7 +116,8 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text") -
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest_language(t, profiles) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_language", predict(F.col(text)))
+    # Marked so that a filter on the language does not make Spark predict twice.
+    found = docs.withColumn("_language", predict.asNondeterministic()(F.col(text)))
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
 
 
