@@ -41,16 +41,16 @@ def exact_groups(docs: DataFrame, rows_per_salt: int = 10_000) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("digest", F.sha2("text", 256))
     salts = (keyed.groupBy("digest").count().where(F.col("count") > rows_per_salt)
              .select("digest", F.ceil(F.col("count") / rows_per_salt).alias("salts")))
-    keyed = (keyed.withColumn("task", F.spark_partition_id()).join(F.broadcast(salts), "digest", "left")
-             .withColumn("salt", F.coalesce(F.pmod(F.xxhash64("task"), "salts"), F.lit(0))))
-    own = F.struct(F.col("doc_id"))
-    groups = (keyed.groupBy("digest", "salt", "text")
-              .agg(F.sort_array(F.collect_list(own), asc=False).alias("members"), F.max("salts").alias("salts"))
-              .withColumn("top", F.struct(F.col("members")[0]["doc_id"].alias("doc_id"), (-F.col("salt")).alias("salt"))))
-
-    alone = groups.where("salts is null").select(
+
+    def combine(rows: DataFrame) -> DataFrame:
+        members = F.sort_array(F.collect_list(F.struct("doc_id")), asc=False)
+        return (rows.groupBy("digest", "salt", "text").agg(members.alias("members"))
+                .withColumn("top", F.struct(F.col("members")[0]["doc_id"].alias("doc_id"), (-F.col("salt")).alias("salt"))))
+
+    alone = combine(keyed.join(F.broadcast(salts), "digest", "left_anti").withColumn("salt", F.lit(0).cast("long"))).select(
         "digest", "salt", "members", F.col("top").alias("best"), F.size("members").cast("long").alias("group_size"))
-    spread = groups.where("salts is not null")
+    spread = combine(keyed.withColumn("task", F.spark_partition_id()).join(F.broadcast(salts), "digest")
+                     .withColumn("salt", F.pmod(F.xxhash64("task"), "salts")))
     best = spread.groupBy("digest", "text").agg(F.max("top").alias("best"), F.sum(F.size("members")).alias("group_size"))
     spread = spread.join(best, ["digest", "text"]).select("digest", "salt", "members", "best", "group_size")
 

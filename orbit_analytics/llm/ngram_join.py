@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orbit_analytics.llm.batches import text_slices
 from orbit_analytics.llm.components import connected_components
+from orbit_analytics.llm.joins import counted_broadcast
 from orbit_analytics.llm.shingles import STEP, mix, shingle_sets, signature
 
 #: Rows read for each list that a large set is looked up in, as a rule.
@@ -34,8 +35,6 @@ FREQUENT = 500_000
 COUNT_BLOCK, COUNT_LEAST = 1 << 21, 4
 #: Sets compared with each other in one place; larger components are split into blocks.
 BLOCK_SETS = 256
-#: Rows up to which a table of three numbers a row is broadcast (about 30 MB).
-BROADCAST_ROWS = 500_000
 
 
 def least_overlap(size: int) -> int:
@@ -259,10 +258,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     one = rows.groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("least_id"))
     chosen = (candidates.join(sizes, "component").join(one, F.col("node") == F.col("set"))
-              .select("component", "blocks", "set", F.col("row.doc_id").alias("row_id"), F.col("row.text_hash").alias("text_hash"))
-              .checkpoint())
-    few = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
-    texts = docs.join(few, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("row_id")))
+              .select("component", "blocks", "set", F.col("row.doc_id").alias("row_id"), F.col("row.text_hash").alias("text_hash")))
+    texts = docs.join(counted_broadcast(chosen), "text_hash").where(F.col("doc_id").eqNullSafe(F.col("row_id")))
     linked = connected_components(check_links(texts))
 
     grouped = one.join(linked, F.col("set") == F.col("node"), "left").select(
