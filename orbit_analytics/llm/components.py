@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbit_analytics.llm.folders import written
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node`` and ``component`` (its smallest node) for every node of ``edges`` (``a``, ``b``).
@@ -20,8 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         return links.join(least, "a")
 
-    links = (edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    links = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = hang(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
         smaller = hang(larger)
-        links = (smaller.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .unionByName(smaller.select("a", F.col("least").alias("b"))).distinct().checkpoint())
+        links = written(smaller.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                        .unionByName(smaller.select("a", F.col("least").alias("b"))).distinct())
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -6,7 +6,7 @@ import re
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orbit_analytics.session import checkpoint_dir
 
@@ -16,6 +16,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def written(table: DataFrame, name: str = "table") -> DataFrame:
+    """``table`` as Parquet in the shared folder, read back: a cut in lineage that takes far less room than a checkpoint."""
+    folder = new_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system and path of ``uri``; the folder is made if it is missing.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orbit_analytics.llm.batches import text_slices
 from orbit_analytics.llm.components import connected_components
+from orbit_analytics.llm.folders import written
 from orbit_analytics.llm.joins import counted_broadcast
 from orbit_analytics.llm.shingles import STEP, mix, shingle_sets, signature
 
@@ -244,7 +245,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
-    read = read_sets(docs).checkpoint()
+    read = written(read_sets(docs))
     rows = read.where("n_shingles is not null").drop("shingle", "copies")
     frequent = (read.where("shingle is not null").groupBy("shingle").agg(F.sum("copies").alias("copies"))
                 .orderBy(F.desc("copies"), "shingle").limit(FREQUENT).toPandas())
