@@ -169,7 +169,7 @@ def observations_by_category(observations: DataFrame, columns=("shape", "rcs_siz
 
 
 def distinct_values(observations: DataFrame, listed=("shape", "rcs_size"), counted=("norad_id", "name")) -> DataFrame:
-    """Distinct non-null values per column; the sorted values for category columns.
+    """Distinct non-null values per column, a row for each; the sorted values for category columns.
 
     Distinct values are found by a grouped aggregate on (column, value), so
     no single task collects a column's rows; only the distinct category
@@ -178,11 +178,13 @@ def distinct_values(observations: DataFrame, listed=("shape", "rcs_size"), count
     cols = [*listed, *counted]
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in cols])
-    values = (observations.select(F.inline(pairs)).where(F.col("value").isNotNull())
-              .select("column_name", "value").distinct())
+    # A null value per column keeps the row of a column that has no values.
+    named = observations.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, cols))).alias("column_name"), F.lit(None).cast("string").alias("value"))
+    values = observations.select(F.inline(pairs)).unionByName(named).distinct()
     listed_cond = F.col("column_name").isin(list(listed))
     out = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
+        F.count("value").alias("n_distinct"),
         F.sort_array(F.collect_list(F.when(listed_cond, F.col("value")))).alias("values"),
     )
     return out.select("column_name", "n_distinct",

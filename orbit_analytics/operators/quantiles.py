@@ -1,17 +1,10 @@
-"""Exact quantiles that never buffer a large group in one task.
+"""Exact quantiles of groups of any size.
 
-Spark's ``percentile`` aggregate buffers every distinct value of a group
-in the task that finishes the group, so a group holding a third of all
-rows lands in one task.  Groups above a size bound are handled instead
-by counting passes: each such group's values are mapped to
-u = (v − min) / (max − min) in [0, 1] and located on nested grids of
-1024, 1024² and 1024³ cells (cell k is floor(u × 2^(10k)), exact because
-the factors are powers of two, so every cell lies inside its parent).
-Each pass counts values per cell only inside the cells that hold a
-wanted rank, with map-side partial counts, and the last pass ranks the
-distinct values of a few tiny cells.  The answer is the same linear
-interpolation between closest ranks at position q × (n − 1) that
-``percentile`` returns.
+Spark's ``percentile`` aggregate buffers every distinct value of a group in
+one task.  Here equal values are counted first, then dealt out in ranges of
+group and value, so that a large group spans several tasks.  The count of a
+group's values in earlier ranges gives each value its ranks, and only the
+values at the wanted ranks go on.
 """
 
 from __future__ import annotations
@@ -21,110 +14,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..plans.sizing import broadcast_if_small, scalar_row
 from ..session import materialize
 
-LEVEL_BITS = 10
-LEVELS = 3
 
-
-def _cell(level: int) -> F.Column:
-    size = 1 << (LEVEL_BITS * level)
-    return F.least(F.floor(F.col("_u") * F.lit(float(size))), F.lit(size - 1)).cast("long")
-
-
-def _locate(hist: DataFrame, targets: DataFrame, part: list[str], cell: str, below: str | None) -> DataFrame:
-    """Targets joined to the cell of ``hist`` holding their rank; adds ``cell`` and the new count below."""
-    w = Window.partitionBy(*part).orderBy(cell).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_n").over(w))
-    base = F.col(below) if below else F.lit(0)
-    joined = targets.join(cum, part)
-    lo = base + F.col("_cum") - F.col("_n")
-    hit = joined.where((lo <= F.col("_rank")) & (F.col("_rank") < base + F.col("_cum")))
-    return hit.withColumn("_below_next", lo).drop("_cum", "_n")
-
-
-# Largest group handed to Spark's buffering ``percentile`` aggregate.
-DEFAULT_MAX_BUFFERED = 1_000_000
-
-
-def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                    out: str = "_q", max_buffered: int = DEFAULT_MAX_BUFFERED) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float], out: str = "_q") -> DataFrame:
     """Per group: count ``n`` and the array of exact quantiles ``qs`` of ``value`` (nulls ignored).
 
-    Groups of at most ``max_buffered`` values use Spark's ``percentile``
-    (one aggregate, the group's values buffered in one task); larger groups
-    go through the nested-grid passes, so no task buffers more than
-    ``max_buffered`` values of a group.
+    A quantile is interpolated between the closest ranks at position
+    q * (n - 1), as ``percentile`` does.  Rows with a null group are left out.
     """
-    groups = list(groups)
-    keys = groups or ["_all"]
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not groups:
-        vals = vals.withColumn("_all", F.lit(0))
-    vals = materialize(vals)
-    stats = materialize(vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")))
-    largest = scalar_row(stats.agg(F.max("n").alias("m")))["m"] or 0
-    small = stats.where(F.col("n") <= max_buffered)
-    q_arr = F.array(*[F.lit(float(q)) for q in qs])
-    buffered = (vals.join(broadcast_if_small(small.select(*keys)), keys, "left_semi")
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", q_arr).alias(out)))
-    if largest > max_buffered:
-        big = stats.where(F.col("n") > max_buffered)
-        big_vals = vals.join(broadcast_if_small(big.select(*keys)), keys, "left_semi")
-        buffered = buffered.unionByName(_narrowed(big_vals, big, keys, qs, out))
-    return buffered.drop("_all") if not groups else buffered
-
-
-def _narrowed(vals: DataFrame, stats: DataFrame, keys: list[str], qs: Sequence[float], out: str) -> DataFrame:
-    """Exact quantiles of large groups by counting on nested grids."""
-    stats_b = broadcast_if_small(stats)
-    rng = F.col("_max") - F.col("_min")
-    vals = vals.join(stats_b.select(*keys, "_min", "_max"), keys).select(
-        *keys, "_v", F.when(rng > 0, (F.col("_v") - F.col("_min")) / rng).otherwise(F.lit(0.0)).alias("_u"))
-    # Every pass below reads the values again: write them (and each pass's
-    # small target table) to the checkpoint folder once instead of
-    # recomputing the input per pass.
-    vals = materialize(vals.withColumns({f"_c{k}": _cell(k) for k in range(1, LEVELS + 1)}))
-
-    pos = [F.lit(float(q)) * (F.col("n") - 1) for q in qs]
-    ranks = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit("lo").alias("_side"), F.floor(p).cast("long").alias("_rank"))
-                      for i, p in enumerate(pos)] +
-                    [F.struct(F.lit(i).alias("_qi"), F.lit("hi").alias("_side"), F.ceil(p).cast("long").alias("_rank"))
-                     for i, p in enumerate(pos)])
-    targets = stats.select(*keys, F.inline(ranks)).dropDuplicates([*keys, "_qi", "_side"])
-
-    below = None
-    parent: list[str] = []
-    for k in range(1, LEVELS + 1):
-        cell = f"_c{k}"
-        if parent:
-            active = targets.select(*keys, *parent).distinct()
-            scope = vals.join(broadcast_if_small(active), [*keys, *parent], "left_semi")
-        else:
-            scope = vals
-        hist = scope.groupBy(*keys, *parent, cell).agg(F.count(F.lit(1)).alias("_n"))
-        targets = _locate(hist, targets, [*keys, *parent], cell, below)
-        targets = materialize(targets.withColumnRenamed("_below_next", f"_below{k}"))
-        below = f"_below{k}"
-        parent = [*parent, cell]
-
-    active = targets.select(*keys, *parent).distinct()
-    scope = vals.join(broadcast_if_small(active), [*keys, *parent], "left_semi")
-    distinct_vals = scope.groupBy(*keys, *parent, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    found = _locate(distinct_vals, targets, [*keys, *parent], "_v", below).select(*keys, "_qi", "_side", "_v")
-
-    pairs = found.groupBy(*keys, "_qi").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"))
-    withq = pairs.join(stats_b.select(*keys, "n"), keys)
-    qcol = F.array(*[F.lit(float(q)) for q in qs])[F.col("_qi")]
-    p = qcol * (F.col("n") - 1)
-    lower, higher = F.floor(p), F.ceil(p)
-    interp = F.when(lower == higher, F.col("_lo")).otherwise(
-        (higher - p) * F.col("_lo") + (p - lower) * F.col("_hi"))
-    per_q = withq.select(*keys, "n", "_qi", interp.alias("_val"))
-    return per_q.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.transform(F.array_sort(F.collect_list(F.struct("_qi", "_val"))), lambda s: s["_val"]).alias(out))
+    keys = list(groups) or ["_all"]
+    rows = df if groups else df.withColumn("_all", F.lit(0))
+    counts = (rows.select(*keys, F.col(value).cast("double").alias("_v")).dropna()
+              .groupBy(*keys, "_v").agg(F.count("*").alias("_copies")))
+    # Written before ranges are drawn, as that reads the rows twice, and after, as they are used twice.
+    ranged = materialize(materialize(counts).repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()))
+
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranged.groupBy(*keys, "_range").agg(F.sum("_copies").alias("_held"))
+              .select(*keys, "_range", F.sum("_held").over(group).alias("n"),
+                      F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (ranged.join(ranges, [*keys, "_range"])
+              .withColumn("_end", F.col("_before") + F.sum("_copies").over(inside))
+              .withColumn("_start", F.col("_end") - F.col("_copies")))
+
+    holds = lambda rank: (F.col("_start") <= rank) & (rank < F.col("_end"))
+    wanted = F.array(*[F.struct(F.lit(i).alias("_i"), (F.lit(float(q)) * (F.col("n") - 1)).alias("_at")) for i, q in enumerate(qs)])
+    found = ranked.select(*keys, "n", "_v", "_start", "_end", F.inline(
+        F.filter(wanted, lambda w: holds(F.floor(w["_at"])) | holds(F.ceil(w["_at"])))))
+    low, high = F.floor("_at"), F.ceil("_at")
+    ends = found.groupBy(*keys, "n", "_i", "_at").agg(
+        F.max(F.when(holds(low), F.col("_v"))).alias("_low"), F.max(F.when(holds(high), F.col("_v"))).alias("_high"))
+    between = F.when(low == high, F.col("_low")).otherwise((high - F.col("_at")) * F.col("_low") + (F.col("_at") - low) * F.col("_high"))
+    listed = F.array_sort(F.collect_list(F.struct("_i", between.alias("_value"))))
+    return ends.groupBy(*keys, "n").agg(F.transform(listed, lambda s: s["_value"]).alias(out)).select(*groups, "n", out)

@@ -2,7 +2,8 @@
 
 Objects whose stored residuals already cover a request window are
 skipped; the others (and every object of a forced request) are
-recomputed and written over their own folders only.
+recomputed.  Each window of an object has a folder of its own, so a new
+window leaves the stored ones as they are.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.store_io import stored_file_records, write_residuals
+from ..plans.sizing import broadcast_if_small
+from ..session import materialize
+from ..sources.store_io import stored_file_records, window_name, write_residuals
 from .observations import request_residuals, requested_objects
-from .requests import incremental_refresh
+from .requests import distinct_requests, incremental_refresh
 
 
 def refresh_residuals(history: DataFrame, requests: DataFrame, catalogue: DataFrame, ignore_list: DataFrame,
@@ -20,12 +23,16 @@ def refresh_residuals(history: DataFrame, requests: DataFrame, catalogue: DataFr
     """Recompute and store residuals of the objects marked 'compute'; return their new file records.
 
     Repeated requests are merged first, so an object asked for twice with
-    the same window is computed once.
+    the same window is computed once, and again if any of them is forced.
+    An object without residuals in its window is recorded too, with a size
+    of 0, so that it isn't computed anew each time.
     """
-    decisions = incremental_refresh(requests, catalogue, ignore_list, stored_files)
+    merged = distinct_requests(requests)
+    decisions = incremental_refresh(merged, catalogue, ignore_list, stored_files)
     todo = decisions.where(F.col("action") == "compute").select("request_id", "norad_id")
-    objects = requested_objects(requests, catalogue, ignore_list).join(todo, ["request_id", "norad_id"], "left_semi")
-    rows = request_residuals(history, objects, engine=engine)
-    write_residuals(rows, path)
-    windows = objects.select("norad_id", "window_start", "window_end").distinct()
-    return stored_file_records(rows.select("launch_id", "norad_id"), path, windows)
+    objects = materialize(requested_objects(merged, catalogue, ignore_list)
+                          .join(todo, ["request_id", "norad_id"], "left_semi"))
+    windows = broadcast_if_small(objects.select("request_id", window_name().alias("window")).distinct())
+    rows = request_residuals(history, objects, engine=engine).join(windows, "request_id")
+    write_residuals(materialize(rows), path)
+    return stored_file_records(objects, path)

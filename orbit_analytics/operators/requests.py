@@ -46,15 +46,17 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Valid requests, repeats of the same launch and window merged.
 
-    Each merged group keeps the smallest request id and its other columns.
+    Each merged group keeps the smallest request id and its other columns,
+    and is forced when any of its requests is.
     """
     valid = valid_requests(requests)
     cols = [c for c in valid.columns if c not in REQUEST_KEY and c != "request_id"]
     best = valid.groupBy(*REQUEST_KEY).agg(
-        F.min_by(F.struct("request_id", *cols), F.col("request_id")).alias("_r")
+        F.min_by(F.struct("request_id", *cols), F.col("request_id")).alias("_r"),
+        *[F.max(c).alias(c) for c in cols if c == "force_regen"]
     )
     return best.select(F.col("_r.request_id").alias("request_id"), *REQUEST_KEY,
-                       *[F.col(f"_r.{c}").alias(c) for c in cols])
+                       *[F.col(c if c == "force_regen" else f"_r.{c}").alias(c) for c in cols])
 
 
 def ignored_ids(ignore_list: DataFrame) -> DataFrame:

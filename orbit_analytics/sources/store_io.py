@@ -3,18 +3,19 @@
 Landed element-set downloads are CSV files with a header and landed
 catalogue query results are JSON pages; both are read with declared
 schemas into the same tables the jobs use.  Results are written as
-Parquet partitioned by launch and object and sorted by epoch inside
-each file, with dynamic partition overwrite: rewriting an object
-replaces exactly its own folder, leaves the other objects of the launch
-untouched, and a rerun after a failed write replaces the partial output
-instead of adding to it.
+Parquet partitioned by launch, object and request window and sorted by
+epoch inside each file, with dynamic partition overwrite: rewriting a
+window of an object replaces exactly its own folder, leaves its other
+windows and the other objects untouched, and a rerun after a failed write
+replaces the partial output instead of adding to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,16 +28,24 @@ HISTORY_CSV_COLUMNS = [f.name for f in SCHEMAS["element_sets"].fields if f.name
 def read_history_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Element-set history from landed CSV downloads, typed by the declared schema.
 
-    Malformed lines become rows of nulls instead of failing the job
-    (``PERMISSIVE``); the source file of each row is kept in ``file``.
+    Columns are found by their header names, in any order and case; missing
+    ones are null and unknown ones are left out.  Each path may have its own
+    order; files in one folder must agree, else the read fails.  Values that
+    don't fit their type become null.  The source file of each row is kept in
+    ``file``.
     """
-    schema = T.StructType([f for f in SCHEMAS["element_sets"].fields if f.name in HISTORY_CSV_COLUMNS])
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    # Element lines are fixed-column text: surrounding spaces are data.
-    df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(paths))
-    return df.withColumn("file", F.input_file_name())
+    fields = [f for f in SCHEMAS["element_sets"].fields if f.name in HISTORY_CSV_COLUMNS]
+
+    def read(path: str) -> DataFrame:
+        # Element lines are fixed-column text: surrounding spaces are data.
+        landed = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("enforceSchema", False)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        named = {c.strip().lower(): c for c in landed.columns}
+        values = [(landed[f"`{named[f.name]}`"] if f.name in named else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                  for f in fields]
+        return landed.select(*values, F.input_file_name().alias("file"))
+
+    return reduce(DataFrame.unionByName, map(read, [paths] if isinstance(paths, str) else paths))
 
 
 PAGE_SCHEMA = T.StructType([
@@ -55,7 +64,8 @@ def read_catalogue_json(spark: SparkSession, paths: str | Iterable[str], launch_
     """Catalogue pages from landed JSON results, one file per page.
 
     Each file holds ``{"data": [...], "meta": {"pagination": ...}}``; the
-    launch is read from the file name with ``launch_of_file``.
+    launch is read from the file name with ``launch_of_file``, and the time of
+    the fetch is when the file was last written.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     pages = spark.read.schema(PAGE_SCHEMA).option("multiLine", True).json(paths)
@@ -65,7 +75,7 @@ def read_catalogue_json(spark: SparkSession, paths: str | Iterable[str], launch_
         F.regexp_extract(f, launch_of_file, 1).alias("launch_id"),
         F.col("meta.pagination.currentPage").alias("page_number"),
         F.col("meta.pagination.totalPages").alias("total_pages"),
-        F.current_timestamp().cast("timestamp_ntz").alias("fetched_at"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         "data",
     )
 
@@ -73,16 +83,22 @@ def read_catalogue_json(spark: SparkSession, paths: str | Iterable[str], launch_
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], order: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` under ``path`` partitioned by ``partitions`` and sorted by ``order`` in each file.
 
-    Only the partitions present in ``df`` are replaced.
+    Only the partitions present in ``df`` are replaced.  Rows are dealt out by
+    ranges, so a partition with many rows is written by several tasks.
     """
-    (df.repartition(*partitions).sortWithinPartitions(*partitions, *order)
+    (df.repartitionByRange(*partitions, *order).sortWithinPartitions(*partitions, *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).format(fmt).save(path))
 
 
+def window_name() -> Column:
+    """The folder name of a request window: the digits of ``window_start`` and ``window_end``."""
+    return F.concat_ws("-", *[F.regexp_replace(F.col(c).cast("string"), "[^0-9]", "") for c in ("window_start", "window_end")])
+
+
 def write_residuals(residuals: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Store residual rows per launch and object, sorted by epoch."""
-    write_partitioned(residuals, path, ["launch_id", "norad_id"], ["epoch"], fmt)
+    """Store residual rows per launch, object and ``window``, sorted by epoch."""
+    write_partitioned(residuals, path, ["launch_id", "norad_id", "window"], ["epoch"], fmt)
 
 
 def write_catalogue(catalogue: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -92,28 +108,38 @@ def write_catalogue(catalogue: DataFrame, path: str, fmt: str = "parquet") -> No
 
 def read_materialized(spark: SparkSession, path: str, schema: T.StructType | None = None,
                       launches: Iterable[str] | None = None) -> DataFrame:
-    """Read a stored table back with its declared types; launches prune partitions."""
+    """Read a stored table back with its declared types; launches prune partitions.
+
+    Residuals of windows that overlap are stored once for each window.
+    """
     reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
+    if schema is None and "norad_id" in df.columns:
+        df = df.withColumn("norad_id", F.col("norad_id").cast("long"))  # folder names are read as int
     if launches is not None:
         df = df.where(F.col("launch_id").isin(list(launches)))
     return df
 
 
-def stored_file_records(written: DataFrame, path: str, windows: DataFrame) -> DataFrame:
-    """One stored-file record per written (launch, object) folder with the window it covers.
+def stored_file_records(objects: DataFrame, path: str) -> DataFrame:
+    """One stored-file record per launch, object and request window of ``objects``.
 
-    ``windows`` has norad_id, window_start and window_end of the request
-    that produced the rows.
+    ``size_bytes`` is 0 where the window had no rows to store.
     """
-    folders = written.select("launch_id", "norad_id").distinct()
-    return folders.join(windows, "norad_id").select(
+    base = path.rstrip("/")
+    folder = F.format_string("launch_id=%s/norad_id=%s/window=%s", "launch_id", F.col("norad_id").cast("string"), window_name())
+    # Only names and lengths are read of the files.
+    sizes = (objects.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(base)
+             .groupBy(F.regexp_extract("path", "launch_id=[^/]*/norad_id=[^/]*/window=[^/]*", 0).alias("_folder"))
+             .agg(F.sum("length").alias("_size")))
+    asked = objects.select("launch_id", "norad_id", "window_start", "window_end", folder.alias("_folder")).distinct()
+    return asked.join(sizes, "_folder", "left").select(
         F.xxhash64("launch_id", "norad_id", "window_start", "window_end").alias("file_id"),
         "launch_id", F.col("norad_id").alias("norad_cat_id"),
-        F.concat(F.lit(path.rstrip("/") + "/launch_id="), F.col("launch_id"), F.lit("/norad_id="),
-                 F.col("norad_id").cast("string")).alias("path"),
+        F.concat(F.lit(base + "/"), "_folder").alias("path"),
         "window_start", "window_end",
         F.current_timestamp().cast("timestamp_ntz").alias("written_at"),
+        F.coalesce("_size", F.lit(0)).cast("long").alias("size_bytes"),
     )

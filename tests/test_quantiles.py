@@ -1,4 +1,4 @@
-"""Skew-safe exact quantiles equal Spark's buffering percentile, on both of their paths."""
+"""Exact quantiles by ranges equal Spark's buffering percentile."""
 
 from __future__ import annotations
 
@@ -19,9 +19,8 @@ def values(spark):
     return spark.createDataFrame(rows, "g bigint, v double")
 
 
-@pytest.mark.parametrize("max_buffered", [3, 1_000_000])
-def test_grouped_quantiles_equal_percentile(spark, values, max_buffered):
-    got = {r.g: (r.n, r._q) for r in exact_quantiles(values, ["g"], "v", QS, max_buffered=max_buffered).collect()}
+def test_grouped_quantiles_equal_percentile(spark, values):
+    got = {r.g: (r.n, r._q) for r in exact_quantiles(values, ["g"], "v", QS).collect()}
     want = {r.g: (r.n, r.p) for r in values.where("v is not null").groupBy("g").agg(
         F.count("*").alias("n"), F.percentile("v", F.array(*[F.lit(q) for q in QS])).alias("p")).collect()}
     assert set(got) == set(want) == {1, 2, 3, 4}
@@ -31,6 +30,6 @@ def test_grouped_quantiles_equal_percentile(spark, values, max_buffered):
 
 
 def test_global_quantiles(spark, values):
-    got = exact_quantiles(values, [], "v", QS, max_buffered=10).collect()[0]._q
+    got = exact_quantiles(values, [], "v", QS).collect()[0]._q
     want = values.agg(F.percentile("v", F.array(*[F.lit(q) for q in QS]))).collect()[0][0]
     assert np.allclose(got, want, rtol=0, atol=1e-12)

@@ -27,6 +27,16 @@ def test_history_csv_round_trip(spark, small_dir):
     assert a == b
 
 
+def test_history_csv_columns_are_found_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up downloads for the test: other orders, upper case, an unknown column and a value of the wrong type.
+    for name, text in (("a.csv", "EXTRA,NORAD_CAT_ID,GP_ID\nx,43000,7\n"), ("b.csv", "gp_id,norad_cat_id\n8,none\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    rows = IO.read_history_csv(spark, [os.path.join(folder, n) for n in ("a.csv", "b.csv")]).orderBy("gp_id").collect()
+    assert [(r.gp_id, r.norad_cat_id) for r in rows] == [(7, 43000), (8, None)]
+
+
 def test_catalogue_json_pages(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
     # A made-up catalogue page for the test.
@@ -38,6 +48,8 @@ def test_catalogue_json_pages(spark):
         json.dump(page, fh, indent=2)
     pages = IO.read_catalogue_json(spark, folder)
     r = pages.collect()[0]
+    changed = os.path.getmtime(os.path.join(folder, "2018-001_page1.json"))
+    assert abs(pages.select(F.unix_timestamp(F.col("fetched_at").cast("timestamp"))).first()[0] - changed) < 2
     assert r.launch_id == "2018-001" and r.page_number == 1 and r.data[0].attributes.satno == 43000
 
 
@@ -53,9 +65,30 @@ def test_store_keeps_untouched_objects_and_rerun_changes_nothing(spark, small_di
     cols, first = rows_of_spark(stored.drop("run_name"))
     assert sum(first.values()) > 0 and first_records > 0
     # the recorded files cover every request: a second refresh recomputes nothing and writes nothing new
-    recorded = records.select("file_id", "launch_id", "norad_cat_id", "path", "window_start", "window_end",
-                              "written_at", F.lit(0).cast("long").alias("size_bytes"))
+    recorded = records.select(t.stored_files.columns)
     again = refresh_residuals(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list, recorded, out)
     assert again.count() == 0
     _, second = rows_of_spark(IO.read_materialized(spark, out).drop("run_name"))
     assert first == second
+
+    # A forced repeat of a request computes its objects again.
+    one = t.run_requests.where("window_start < window_end").orderBy("request_id").limit(1).withColumn("force_regen", F.lit(False))
+    repeat = one.withColumn("request_id", F.col("request_id") + 1).withColumn("force_regen", F.lit(True))
+    args = s.catalogue, t.ignore_list, recorded, out
+    assert refresh_residuals(s.pairing_history, one, *args).count() == 0
+    assert refresh_residuals(s.pairing_history, one.unionByName(repeat), *args).count() > 0
+
+
+def test_a_new_window_leaves_stored_windows(spark, small_dir):
+    s = Store(spark, small_dir)
+    t = s.tables
+    out = os.path.join(tempfile.mkdtemp(prefix="store-"), "residuals")
+    first = t.run_requests.where("window_start < window_end").orderBy("request_id").withColumn("force_regen", F.lit(False))
+    later = (first.withColumn("window_end", F.col("window_end") + F.expr("interval 1 day"))
+             .withColumn("request_id", F.col("request_id") + 1_000_000))
+    records = refresh_residuals(s.pairing_history, first, s.catalogue, t.ignore_list, t.stored_files.limit(0), out)
+    before = set(map(tuple, IO.read_materialized(spark, out).select("norad_id", "window", "epoch").collect()))
+    refresh_residuals(s.pairing_history, first.unionByName(later), s.catalogue, t.ignore_list,
+                      records.select(t.stored_files.columns), out)
+    after = set(map(tuple, IO.read_materialized(spark, out).select("norad_id", "window", "epoch").collect()))
+    assert before and before < after
