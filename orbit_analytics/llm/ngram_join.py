@@ -7,8 +7,9 @@ inverted lists of their rarest shingles.  The sizes at which one way becomes
 cheaper than the other set the boundary; sets close to it take both ways.
 
 Neither way lists the pairs of a group.  Each list gives edges that span its
-possible links, the components of those edges are small, and the exact test runs
-inside them.
+possible links, and the exact test runs inside the components of those edges.
+Long texts share enough shingles by chance to hang together in large components;
+these are first taken apart by short sketches that no linked sets differ too much in.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ FREQUENT = 500_000
 COUNT_BLOCK, COUNT_LEAST = 1 << 21, 4
 #: Sets compared with each other in one place; larger components are split into blocks.
 BLOCK_SETS = 256
+#: Counts in a sketch, a byte each.
+SKETCH_BYTES = 1024
 
 
 def least_overlap(size: int) -> int:
@@ -190,22 +193,81 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
         present = np.zeros((count, 4096), np.float32)
         present[rows[own], columns[own] - first] = 1
         overlap += present @ present.T
-    linked = 100 * overlap >= 75 * (sizes[:, None] + sizes - overlap)
+    return smallest_linked(100 * overlap >= 75 * (sizes[:, None] + sizes - overlap))
+
+
+def smallest_linked(linked: np.ndarray) -> np.ndarray:
+    """The smallest position that each one reaches in a symmetric table of links."""
     np.fill_diagonal(linked, True)
-    labels = np.arange(count)
+    labels = np.arange(len(linked))
     while True:
-        lower = np.where(linked, labels, count).min(axis=1)
+        lower = np.where(linked, labels, len(linked)).min(axis=1)
         if (lower == labels).all():
             return labels
         labels = lower
 
 
-def check_links(texts: DataFrame) -> DataFrame:
-    """Edges between linked texts of a component; ``texts`` has ``component``, ``blocks``, ``set`` and ``text``."""
+def deal_blocks(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each row once for every pair of its component's blocks that it is in, pair by pair."""
     own = F.pmod("set", "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = (texts.select("component", "text", own.alias("own"), other.alias("other"))
-             .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text"))
+    place = ["component", "low", "high"]
+    return (rows.select("component", *columns, own.alias("own"), other.alias("other"))
+            .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *columns)
+            .repartition(*place).sortWithinPartitions(*place))
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Counts of shingles by their last bits, up to 255; two sketches differ by no more than their sets do."""
+    return np.minimum(np.bincount((shingles % np.uint64(SKETCH_BYTES)).astype(np.int64), minlength=SKETCH_BYTES), 255).astype(np.uint8)
+
+
+def link_sketches(sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """As ``link_sets``, but for sets that may be linked by their sketches."""
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    for i, (size, own) in enumerate(zip(sizes, sketches)):
+        # Linked sets differ in a seventh of their summed sizes at most, and so in their sizes.
+        like = i + np.flatnonzero(7 * np.abs(sizes[i:] - size) <= sizes[i:] + size)
+        others = sketches[like]
+        apart = (np.maximum(others, own) - np.minimum(others, own)).sum(axis=1, dtype=np.int64)
+        near[i, like] = near[like, i] = 7 * apart <= sizes[like] + size
+    return smallest_linked(near)
+
+
+def sketch_links(texts: DataFrame) -> DataFrame:
+    """Edges that connect all texts of a component that may be linked; ``texts`` is as for ``check_links``."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 3):
+            sets = shingle_sets(batch.column(3).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([len(own) for own in sets], pa.int64()),
+                 pa.array([sketch(own).tobytes() for own in sets], pa.binary())], ["component", "blocks", "set", "n", "sketch"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, group = None, []
+        for batch in chain(batches, [None]):
+            rows = zip(*(column.to_pylist() for column in batch.columns)) if batch is not None else [(None,) * 6]
+            found = [np.zeros((0, 2), np.int64)]
+            for *following, mark, size, drawn in rows:
+                if following != key:
+                    if len(group) > 1:
+                        marks, sizes, sketches = zip(*group)
+                        marks = np.array(marks, np.int64)
+                        low = link_sketches(np.array(sizes), np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_BYTES))
+                        edges = np.stack([marks, marks[low]], axis=1)
+                        found.append(edges[low != np.arange(len(low))])
+                    key, group = following, []
+                group.append((mark, size, drawn))
+            edges = np.concatenate(found)
+            yield pa.RecordBatch.from_pydict({"a": edges[:, 0], "b": edges[:, 1]})
+
+    drawn = texts.select("component", "blocks", "set", "text").mapInArrow(draw, "component long, blocks long, set long, n long, sketch binary")
+    return deal_blocks(drawn, "set", "n", "sketch").mapInArrow(compare, "a long, b long")
+
+
+def check_links(texts: DataFrame) -> DataFrame:
+    """Edges between linked texts of a component; ``texts`` has ``component``, ``blocks``, ``set`` and ``text``."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, group = None, {}
@@ -229,8 +291,7 @@ def check_links(texts: DataFrame) -> DataFrame:
             a, b = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    place = ["component", "low", "high"]
-    return dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(check, "a long, b long")
+    return deal_blocks(texts, "text").mapInArrow(check, "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -256,12 +317,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         shingles, order, places = np.zeros(1, np.uint64), np.zeros(1, int), np.zeros(1, int)
 
     candidates = connected_components(span_lists(list_entries(docs, np.stack([shingles[order], places.astype(np.uint64)]))))
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     one = rows.groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("least_id"))
-    chosen = (candidates.join(sizes, "component").join(one, F.col("node") == F.col("set"))
-              .select("component", "blocks", "set", F.col("row.doc_id").alias("row_id"), F.col("row.text_hash").alias("text_hash")))
-    texts = docs.join(counted_broadcast(chosen), "text_hash").where(F.col("doc_id").eqNullSafe(F.col("row_id")))
-    linked = connected_components(check_links(texts))
+
+    def in_blocks(components: DataFrame) -> DataFrame:
+        sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+        return components.join(sizes, "component")
+
+    def texts(placed: DataFrame) -> DataFrame:
+        chosen = placed.join(one, F.col("node") == F.col("set")).select(
+            "component", "blocks", "set", F.col("row.doc_id").alias("row_id"), F.col("row.text_hash").alias("text_hash"))
+        return docs.join(counted_broadcast(chosen), "text_hash").where(F.col("doc_id").eqNullSafe(F.col("row_id")))
+
+    placed = in_blocks(candidates)
+    parted = connected_components(sketch_links(texts(placed.where("blocks > 1"))))
+    left = placed.where("blocks = 1").select("node", "component").unionByName(parted)
+    linked = connected_components(check_links(texts(in_blocks(left))))
 
     grouped = one.join(linked, F.col("set") == F.col("node"), "left").select(
         "set", F.coalesce("component", "set").alias("component"), "least_id")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orbit_analytics.llm import ngram_join
 from orbit_analytics.llm.components import connected_components
 from orbit_analytics.llm.exact_dedup import LOWER, UPPER, exact_groups
 from orbit_analytics.llm.ngram_join import similar_documents
@@ -58,7 +59,9 @@ def near_copies():
     return texts + [texts[30].upper(), texts[60]]
 
 
-def test_groups_equal_all_pairs(make_docs):
+@pytest.mark.parametrize("block_sets", [2, 256])
+def test_groups_equal_all_pairs(make_docs, monkeypatch, block_sets):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)  # with few sets in a block, sketches take part
     texts = near_copies()
     sets, label = [shingles(t) for t in texts], list(range(len(texts)))
     links = [(a, b) for a, b in combinations(range(len(texts)), 2)
@@ -78,6 +81,15 @@ def test_groups_of_null_and_repeated_ids(make_docs):
     assert similar_documents(make_docs(["x"]).limit(0)).count() == 0
 
 
+def test_sketches_differ_no_more_than_sets():
+    pick = np.random.default_rng(3)
+    for size in (1, 50, 3000, 400_000):
+        own = pick.integers(0, 1 << 63, size, np.int64).astype(np.uint64)
+        other = np.append(own[size // 8:], pick.integers(0, 1 << 63, size // 9, np.int64).astype(np.uint64))
+        apart = np.abs(ngram_join.sketch(own).astype(int) - ngram_join.sketch(other)).sum()
+        assert apart <= len(np.setxor1d(own, other))
+
+
 def test_shingle_sets_do_not_depend_on_neighbours(odd_texts):
     together, alone = shingle_sets(odd_texts), [shingle_sets([t])[0] for t in odd_texts]
     assert all(np.array_equal(a, b) for a, b in zip(together, alone, strict=True))
