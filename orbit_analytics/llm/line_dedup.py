@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbit_analytics.llm.folders import written
 from orbit_analytics.llm.html_text import blocks
 
 
@@ -34,10 +35,11 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.2, least_pages: int = 3)
     have no lines; repeated rows count as pages of their own; an empty table
     gives no rows.
 
+    Pages are taken apart once and their lines written to the shared folder.
     Counts are summed per task before they are shuffled, and a host has at most
     1 / ``ratio`` times as many repeated lines as a page has lines on average.
     """
-    lined = page_lines(pages)
+    lined = written(page_lines(pages))
     seen = lined.select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
     totals = lined.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("site_pages"))
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
