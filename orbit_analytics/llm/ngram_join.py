@@ -3,13 +3,16 @@
 Two sets are linked when their Jaccard similarity is at least 3/4.  Small sets
 are matched by their subsets: linked ones have one in common that holds three
 quarters of either.  Large sets, with too many subsets, are matched by scanning
-inverted lists of their rarest shingles.  The sizes at which one way becomes
+inverted lists of neighbouring shingles: when a set is sorted by hash, each
+shingle and the next form one key.  Sets that differ in few shingles have many
+such neighbours in common; long texts that merely quote the same passage have
+other shingles in between and do not meet.  The sizes at which one way becomes
 cheaper than the other set the boundary; sets close to it take both ways.
 
 Neither way lists the pairs of a group.  Each list gives edges that span its
 possible links, and the exact test runs inside the components of those edges.
-Long texts share enough shingles by chance to hang together in large components;
-these are first taken apart by short sketches that no linked sets differ too much in.
+Large components are first taken apart by short sketches that no linked sets
+differ too much in.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ FREQUENT = 500_000
 COUNT_BLOCK, COUNT_LEAST = 1 << 21, 4
 #: Sets compared with each other in one place; larger components are split into blocks.
 BLOCK_SETS = 256
+#: Shingles of those sets, on average.
+BLOCK_SHINGLES = 1_000_000
 #: Counts in a sketch, a byte each.
 SKETCH_BYTES = 1024
 
@@ -46,11 +51,22 @@ def least_overlap(size: int) -> int:
     return ceil(3 * size / 4)
 
 
+def list_keys(size: int) -> int:
+    """Keys under which a set of ``size`` is listed, so that it meets all that it is linked to.
+
+    Sets of ``n`` and ``m`` shingles that share ``s`` differ in ``n + m - 2s``,
+    and each of these parts one pair of shared neighbours at most.  Linked sets
+    keep 2/7 of ``n + m``, less one, and so half of ``n``, less one, out of the
+    ``n - 1`` pairs of neighbours.
+    """
+    return size // 2 + 1
+
+
 def subset_limit() -> int:
     """The largest size at which listing subsets is no dearer than scanning lists."""
     cost = lambda size: sum(comb(size, k) for k in range(least_overlap(size), size + 1))
     size = 1
-    while cost(size + 1) <= LIST_ROWS * (size + 2 - least_overlap(size + 1)):
+    while cost(size + 1) <= LIST_ROWS * list_keys(size + 1):
         size += 1
     return size
 
@@ -93,7 +109,7 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The keys under which each distinct set is found: ``key``, ``set``, its size ``n`` and how much ``rest`` follows the key.
 
     ``frequent`` has shingles in ascending order with their places in the order
-    of lists; all others come before them.
+    of lists; pairs of two such come last.
     """
     limit = subset_limit()
 
@@ -105,12 +121,13 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                        for chosen in combinations(range(size), k)]
             yield mix(np.array(subsets, np.uint64) + STEP), np.full(len(subsets), size)
         if size > limit or size >= least_overlap(limit + 1):
-            # Linked sets share a shingle among the first of either, whatever the order.
+            # Linked sets share a pair among the first of either, in any order that depends on the pairs alone.
+            pairs = mix(own[:-1] * STEP + own[1:])
             at = np.minimum(np.searchsorted(frequent[0], own), len(frequent[0]) - 1)
-            often = frequent[0][at] == own
-            late = own[often][np.argsort(frequent[1][at[often]])]
-            first = np.concatenate([own[~often], late])[:size - least_overlap(size) + 1]
-            yield first, size - np.arange(len(first))
+            places = np.where(frequent[0][at] == own, frequent[1][at], 0)
+            late = np.minimum(places[:-1], places[1:])
+            first = pairs[np.argsort(late, kind="stable")][:list_keys(size)]
+            yield first, size - 1 - np.arange(len(first))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -132,7 +149,8 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def may_link(n: np.ndarray, rest: np.ndarray, other_n: np.ndarray, other_rest: np.ndarray) -> np.ndarray:
     """Whether sets that first meet at a key can still share enough; ``rest`` counts from the key on."""
-    return 7 * np.minimum(rest, other_rest) >= 3 * (n.astype(np.int64) + other_n)
+    like = 4 * np.minimum(n, other_n).astype(np.int64) >= 3 * np.maximum(n, other_n).astype(np.int64)
+    return like & (7 * (np.minimum(rest, other_rest).astype(np.int64) + 1) >= 2 * (n.astype(np.int64) + other_n))
 
 
 def span_lists(entries: DataFrame) -> DataFrame:
@@ -317,10 +335,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         shingles, order, places = np.zeros(1, np.uint64), np.zeros(1, int), np.zeros(1, int)
 
     candidates = connected_components(span_lists(list_entries(docs, np.stack([shingles[order], places.astype(np.uint64)]))))
-    one = rows.groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("least_id"))
+    one = rows.groupBy("set").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("n"))
 
     def in_blocks(components: DataFrame) -> DataFrame:
-        sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+        sizes = components.join(one, F.col("node") == F.col("set")).groupBy("component").agg(
+            F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
         return components.join(sizes, "component")
 
     def texts(placed: DataFrame) -> DataFrame:
