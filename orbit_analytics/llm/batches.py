@@ -20,3 +20,4 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.R
             starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1)).tolist()
             for start, end in zip(starts, [*starts[1:], batch.num_rows]):
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the worker may idle for long
