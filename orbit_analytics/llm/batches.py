@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,6 +13,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 21
 
 
+def release_memory() -> None:
+    """Give memory that this worker has freed back to the system; it may idle for long."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in slices of about ``SLICE_BYTES`` of text in ``column``."""
     for batch in batches:
@@ -20,4 +29,4 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.R
             starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1)).tolist()
             for start, end in zip(starts, [*starts[1:], batch.num_rows]):
                 yield batch.slice(start, end - start)
-    pa.default_memory_pool().release_unused()  # the worker may idle for long
+    release_memory()

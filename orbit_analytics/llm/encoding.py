@@ -3,7 +3,7 @@
 A byte-level BPE tokenizer splits a text into words before it merges bytes,
 and a word takes the single space in front of it.  Cutting a text at single
 spaces therefore never changes its ids, so each distinct word is encoded
-once per worker and a text is the concatenation of its words' ids.  Texts
+once per task and a text is the concatenation of its words' ids.  Texts
 where a cut could fall inside a run of white space are encoded whole.
 """
 
@@ -13,7 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words kept by a worker; beyond this, only those in the texts at hand stay, the frequent ones among them.
+from orbit_analytics.llm.batches import release_memory
+
+#: Words kept by a task; beyond this, only those in the texts at hand stay, the frequent ones among them.
 CACHE_WORDS = 600_000
 #: A run of these after a letter or digit is always split off a word.
 ENDINGS = ".,;:!?#$%&*()[]\"-"
@@ -77,6 +79,11 @@ class TextEncoder:
                 out.append(np.array(whole, self.dtype).tobytes())
         return out
 
+    def forget(self) -> None:
+        """Drop the words kept so far, so that an idle worker holds little memory."""
+        self.words = {}
+        release_memory()
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:

@@ -65,6 +65,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, p
             if with_ids:
                 columns, names = [*columns, pa.array(data, pa.binary())], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(columns, names)
+        encode.forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(cut, PIECES + ", ids binary" * with_ids)

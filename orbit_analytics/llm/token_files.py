@@ -59,6 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             files[1].write(ends.tobytes())
             files[2].write(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             documents, position = documents + len(texts), int(ends[-1])
+        encode.forget()
         if files:
             for file in files:
                 file.close()
