@@ -316,12 +316,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of 5-word shingles have a Jaccard similarity of 3/4 or more.
 
     Returns a row per document: ``doc_id``, ``text_hash`` (of the text as it
-    is), ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable
-    by links.  A-Z count as a-z; a text of fewer than five words is one shingle.
-    Null texts and texts without words have no shingles, are linked with nothing
-    and keep their own id.  Repeated rows and ids are grouped row by row; a group
-    without any id has a null one; other columns are ignored; an empty table
-    gives no rows.
+    is), ``n_shingles``, ``component``, the group's own key, and
+    ``component_id``, the smallest ``doc_id`` reachable by links.  A-Z count as
+    a-z; a text of fewer than five words is one shingle.  Null texts and texts
+    without words have no shingles and no key, are linked with nothing and keep
+    their own id.  Repeated rows and ids are grouped row by row, so groups may
+    share a ``component_id``; a group without any id has a null one; other
+    columns are ignored; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
     read = written(read_sets(docs))
@@ -356,6 +357,6 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     grouped = one.join(linked, F.col("set") == F.col("node"), "left").select(
         "set", F.coalesce("component", "set").alias("component"), "least_id")
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    labels = grouped.join(least, "component").select("set", "component_id")
+    labels = grouped.join(least, "component").select("set", "component", "component_id")
     return rows.join(labels, "set", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", "component", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
