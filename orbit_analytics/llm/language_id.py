@@ -62,13 +62,16 @@ def learn_profiles(docs: DataFrame, per_language: int = 1000) -> Profiles:
     """Learn a profile from at most ``per_language`` documents of each ``lang``.
 
     The documents are those of smallest hash of text, so a rerun takes the same.
-    Each adds its own ranking, so long documents count no more than short ones.
-    Rows without text or language are left out.
+    Equal texts of a language count once.  Each adds its own ranking, so long
+    documents count no more than short ones.  Rows without text or language are
+    left out.
     """
     known = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    counts = known.groupBy("lang").count().select("lang", F.least(F.lit(1.0), 2.0 * per_language / F.col("count")).alias("share"))
+    counts = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).select(
+        "lang", F.least(F.lit(1.0), 2.0 * per_language / F.col("texts")).alias("share"))
     # A hash below twice the share wanted leaves few rows to put in order.
-    near = known.join(F.broadcast(counts), "lang").where(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    near = (known.join(F.broadcast(counts), "lang").where(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+            .dropDuplicates(["lang", "hash"]))
     order = Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 30)), "hash")
     sample = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
 

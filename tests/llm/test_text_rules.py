@@ -107,3 +107,9 @@ def test_languages_of_held_out_texts(make_docs):
     assert nearest_language("words", Profiles([], profiles.grams[:0], profiles.ranks[:0])) == ("und", 0.0)
     nothing = learn_profiles(docs.limit(0))
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
+
+
+def test_copies_of_a_text_count_once_for_its_language(make_docs):
+    texts = ["the house and the garden", "some ships on a river", "rain falls in winter", "birds sing at dawn"]
+    once, often = (learn_profiles(make_docs(texts * n, langs=["en"] * 4 * n), per_language=4) for n in (1, 9))
+    assert once.grams.tolist() == often.grams.tolist() and once.ranks.tolist() == often.ranks.tolist()
