@@ -38,11 +38,27 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 BOILERPLATE = frozenset("nav footer aside form head menu dialog".split())
-#: Class names, ids and roles of parts that are no article text.
+#: Elements whose end tag may be missing: the tags that end them, and the elements that may hold others of their kind.
+OPEN_ENDED = {
+    "p": (frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
+                    "h3 h4 h5 h6 header hr li main menu nav ol p pre section table td th tr ul".split()), frozenset()),
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))),
+    "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
+    "dd": (frozenset(("dt", "dd")), frozenset(("dl",))),
+    "td": (frozenset("td th tr tbody thead tfoot".split()), frozenset(("table",))),
+    "th": (frozenset("td th tr tbody thead tfoot".split()), frozenset(("table",))),
+    "tr": (frozenset("tr tbody thead tfoot".split()), frozenset(("table",))),
+}
+#: Words for parts that are no article text, and words that may stand beside them in a name, as in "comment-list".
+PARTS = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
+         r"nav|navbar|navigation|newsletter|notices?|popup|promo[a-z]*|related|replies|respond|share|sharing|sidebar|site-header|social|"
+         r"sponsor[a-z]*|subscribe|widgets?)")
+BESIDE = (r"(?:area|articles|bar|block|body|bottom|box|buttons?|entry|form|header|icons?|items?|links?|list|main|message|meta|next|page|posts?|"
+          r"previous|primary|recent|reply|secondary|section|site|slot|text|title|top|unit|wp|[0-9][0-9a-z]*)")
+#: Whole class names, ids and roles of such parts; a wrapper named "content-sidebar-wrap" is none.
 MARKED = re.compile(
-    r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|)(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"
-    r"consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|"
-    r"related|replies|respond|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+    rf"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"(?:[^\"]*\s)?|'(?:[^']*\s)?|)"
+    rf"(?:{BESIDE}[-_]+)*{PARTS}(?:[-_]+(?:{BESIDE}|{PARTS}))*(?=[\s\"']|/?\Z)", re.I)
 
 
 class Block(NamedTuple):
@@ -50,20 +66,23 @@ class Block(NamedTuple):
     link_chars: int
     marked: bool
     article: bool
+    inner: bool  # in an article that stands in a marked part
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with white space as single spaces; empty ones are left out."""
     found: list[Block] = []
     parts: list[str] = []
-    links = link_chars = article = 0
+    links = link_chars = 0
+    opened: list[str] = []  # open elements that hold article text
     region, depth = None, 0  # the outermost element that marks boilerplate, and how often it is open
+    inner, outer = 0, (None, 0)  # open articles in a marked part, and that part
 
     def end_block() -> None:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, link_chars, region is not None, article > 0))
+            found.append(Block(text, link_chars, region is not None, bool(opened), inner > 0))
         parts.clear()
         link_chars = 0
 
@@ -86,19 +105,42 @@ def blocks(page: str) -> list[Block]:
             continue
         end_block()
         links = 0 if tag != "a" else links
+        if region in OPEN_ENDED:
+            ends, holders = OPEN_ENDED[region]
+            if tag in holders:
+                depth += -1 if token["close"] else 1
+            if not depth or depth == 1 and tag in ends:
+                region = None
+            elif tag == region:
+                continue
         if token["close"]:
-            article -= tag in ARTICLE and article > 0
             if tag == region:
                 depth -= 1
                 region = region if depth else None
+            elif tag == "article" and inner:
+                inner -= 1
+                region, depth = (region, depth) if inner else outer
+            elif tag in opened:
+                while opened.pop() != tag:
+                    pass
         elif tag in VOID:
             continue
         elif tag == region:
             depth += 1
-        elif tag in ARTICLE and not MARKED.search(token["rest"]) or tag == "body":
-            article += tag in ARTICLE
-            region = None if region in ("head", "header", "nav") or tag == "body" else region
-        elif region is None and (tag in BOILERPLATE or tag == "header" and not article or MARKED.search(token["rest"])):
+        elif tag == "body":
+            region, inner = None, 0
+        elif tag in ARTICLE and (region or not MARKED.search(token["rest"])):
+            marked = region not in (None, "head", "header", "nav") and (tag in opened or MARKED.search(token["rest"]))
+            if tag == "article" and inner:
+                inner += 1
+            elif marked:  # a comment, say; it counts only so that its end tag is not taken for another's
+                opened += [tag] if opened else []
+            elif tag == "article" and region not in (None, "head", "header", "nav"):
+                region, inner, outer = None, 1, (region, depth)
+            else:
+                opened.append(tag)
+                region, inner = None, 0
+        elif region is None and (tag in BOILERPLATE or tag == "header" and not opened and not inner or MARKED.search(token["rest"])):
             region, depth = tag, 1
     parts.append(page[at:])
     end_block()
@@ -106,7 +148,13 @@ def blocks(page: str) -> list[Block]:
 
 
 def main_blocks(found: list[Block], short: int = 70, link_share: float = 0.33, stop_share: float = 0.1) -> list[str]:
-    """The texts of the blocks that belong to the article."""
+    """The texts of the blocks that belong to the article.
+
+    An article in a marked part may be a comment or a teaser, so it counts only
+    on pages without a long text in an article of their own.
+    """
+    own = any(b.article and not b.marked and not b.inner and len(b.text) >= short for b in found)
+    found = [b._replace(marked=b.marked or b.inner and own) for b in found]
     marks_article = any(b.article and not b.marked for b in found)
     labels: list[bool | None] = []
     for block in found:

@@ -69,6 +69,25 @@ def test_pages_without_a_marked_article():
     assert text("") == text("<p></p>") == text("<nav>" + LONG) == []
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><article><p>{0}</p></article></div>",
+    "<div class='has-sidebar'><div>{0}</div></div>",
+    "<div class='sidebar'><article><p>{0}</p></article><p>{1}</p></div>",
+    "<div id=widget><main><p>{0}</p></main></div>",
+    "<main><h1>{0}</h1><article class=ad><p>{1}</p></article></main>",
+    "<main><div class=comments><article class=comment>{1}</article></div><p>{0}</p></main>",
+    "<article><p>{0}</p></article><div class=related><article><p>{1}</p></article></div>",
+    "<article><p>{0}</p><div class='post comment-list'><article><p>{1}</p></article></div></article>",
+    "<p class=ad>{1}<p>{0}<p class=ad>{1}",
+    "<div><p class=ad>{1}</div><div>{0}</div>",
+    "<ul><li class=ad>{1}<ul><li>{1}<li>{1}</ul><li>{0}</ul>",
+    "<ul><li class=ad>{1}</ul><div>{0}</div>",
+    "<table><tr><td class=menu>{1}<td>{0}</table>",
+])
+def test_marked_parts_end_where_the_article_begins(page):
+    assert text(page.format(LONG, LONG.replace("article", "advert"))) == [LONG]
+
+
 def test_extract_rows(spark):
     pages = spark.createDataFrame([(1, "u", f"<article><p>{LONG}</p></article>"), (2, None, None), (2, None, None)], PAGE)
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_text(pages).collect()) == [(1, LONG, len(LONG)), (2, "", 0), (2, "", 0)]
