@@ -157,6 +157,15 @@ def main_blocks(found: list[Block], short: int = 70, link_share: float = 0.33, s
     found = [b._replace(marked=b.marked or b.inner and own) for b in found]
     marks_article = any(b.article and not b.marked for b in found)
     labels: list[bool | None] = []
+
+    def stops(text: str) -> float:
+        words = [word.strip(".,;:!?()\"'*#$%&").lower() for word in text.split()]
+        return sum(word in STOP_WORDS for word in words) / len(words)
+
+    judged = [] if marks_article else [
+        b.text for b in found if not b.marked and len(b.text) >= short and b.link_chars <= link_share * len(b.text)]
+    # Where the text as a whole has few of the listed words, it is in another language and they tell nothing.
+    listed = sum(len(text) * stops(text) for text in judged) >= stop_share * sum(map(len, judged))
     for block in found:
         if block.marked or marks_article and not block.article or block.link_chars > link_share * len(block.text):
             labels.append(False)
@@ -165,8 +174,7 @@ def main_blocks(found: list[Block], short: int = 70, link_share: float = 0.33, s
         elif marks_article:
             labels.append(True)
         else:
-            words = [word.strip(".,;:!?()\"'*#$%&").lower() for word in block.text.split()]
-            labels.append(sum(word in STOP_WORDS for word in words) >= stop_share * len(words))
+            labels.append(not listed or stops(block.text) >= stop_share)
     # Blocks outside a marked article are decided, so they don't speak for short blocks inside it.
     votes = [None if marks_article and not block.article or block.marked else label for block, label in zip(found, labels)]
 

@@ -88,6 +88,14 @@ def test_marked_parts_end_where_the_article_begins(page):
     assert text(page.format(LONG, LONG.replace("article", "advert"))) == [LONG]
 
 
+@pytest.mark.parametrize("words", ["Корабли стояли у берега, пока шёл сильный дождь. ", "船停在岸边，雨下得很大，人们都在等待。", "Laivat seisoivat rannassa, kunnes sade lakkasi. "])
+def test_pages_in_languages_without_listed_stop_words(words):
+    long = (words * 9).strip()
+    assert text(f"<body><div><a href=x>{long}</a></div><div>{long}</div><div>{long}</div><div class=ad>{long}</div></body>") == [long, long]
+    assert text(f"<div>{long * 5}</div><div>{LONG}</div>") == [long * 5, LONG]
+    assert text(f"<div>{LONG * 9}</div><div>{long[:80]}</div>") == [LONG * 9]
+
+
 def test_extract_rows(spark):
     pages = spark.createDataFrame([(1, "u", f"<article><p>{LONG}</p></article>"), (2, None, None), (2, None, None)], PAGE)
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_text(pages).collect()) == [(1, LONG, len(LONG)), (2, "", 0), (2, "", 0)]
