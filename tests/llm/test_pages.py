@@ -96,6 +96,11 @@ def test_pages_in_languages_without_listed_stop_words(words):
     assert text(f"<div>{LONG * 9}</div><div>{long[:80]}</div>") == [LONG * 9]
 
 
+def test_an_svg_without_content_hides_no_text():
+    page = "<p>one <svg width='1>0' href=\"#a\"/>two</p><p>three<svg><path d='M0'/><text>no</text></svg></p><p>four <svg/> five</p>"
+    assert [block.text for block in blocks(page)] == ["one two", "three", "four five"]
+
+
 def test_extract_rows(spark):
     pages = spark.createDataFrame([(1, "u", f"<article><p>{LONG}</p></article>"), (2, None, None), (2, None, None)], PAGE)
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_text(pages).collect()) == [(1, LONG, len(LONG)), (2, "", 0), (2, "", 0)]
