@@ -1,8 +1,9 @@
-"""Corpus jobs over a folder of landed tables: ``documents`` and ``pages``.
+"""Corpus jobs over a folder of landed tables: ``documents``, ``labels`` and ``pages``.
 
 Each job takes the session and the folder and returns a lazy table.  The
 tokenizer is the file ``byte_bpe_50k.json`` in the folder that the environment
-variable ``TOKENIZER_DIR`` names.
+variable ``TOKENIZER_DIR`` names; ``piece_bpe_32k.model`` there is the one it is
+aligned with.
 """
 
 from __future__ import annotations
@@ -20,15 +21,18 @@ from orbit_analytics.llm.line_dedup import drop_site_lines
 from orbit_analytics.llm.mixing import mix_sources
 from orbit_analytics.llm.ngram_join import similar_documents
 from orbit_analytics.llm.packing import pack_documents
+from orbit_analytics.llm.phrases import mine_collocations
 from orbit_analytics.llm.quality_rules import apply_policy, rule_ledger
+from orbit_analytics.llm.token_alignment import token_links
 from orbit_analytics.llm.token_files import read_token_files, write_token_files
+from orbit_analytics.llm.toxicity import score_toxicity
 from orbit_analytics.llm.warc import read_archives, write_archives
 from orbit_analytics.sources.tables import table_path
 
 
-def tokenizer_path() -> str:
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer file that jobs use."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +96,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; one in four labelled documents is held out from learning."""
+    out = held_out(F.col("doc_id"), 4, 2)
+    scores = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~out))
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return mine_collocations(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_links(_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))

@@ -124,6 +124,6 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text") -
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
 
 
-def held_out(doc_id: Column, folds: int = 5) -> Column:
+def held_out(doc_id: Column, folds: int = 5, fold: int = 0) -> Column:
     """Whether a document is kept from learning: one in ``folds`` by the CRC-32 of its id."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -19,8 +19,14 @@ def mix(value: np.ndarray) -> np.ndarray:
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * STEP)
 _BYTES[65:91] = _BYTES[97:123]  # A-Z count as a-z
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def byte_class(members: bytes) -> np.ndarray:
+    """Whether each of the 256 bytes is one of ``members``."""
+    return np.isin(np.arange(256), list(members))
+
+
+_SPACE = byte_class(b"\t\n\v\f\r ")
 _powers = _inverses = np.ones(1, np.uint64)
 
 
@@ -36,16 +42,20 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def _hash_block(texts: list[bytes]) -> list[np.ndarray]:
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+def hash_words(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of the bytes ``data`` starts and stops, and its hash; ``gap`` tells which of the 256 bytes part words."""
+    edges = np.flatnonzero(np.diff(gap[data], prepend=True, append=True))
     starts, stops = edges[0::2], edges[1::2]
     powers, inverses = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * powers[:len(data)], out=sums[1:])
-    words = mix((sums[stops] - sums[starts]) * inverses[starts])
+    return starts, stops, mix((sums[stops] - sums[starts]) * inverses[starts])
+
+
+def _hash_block(texts: list[bytes]) -> list[np.ndarray]:
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    starts, _, words = hash_words(data, _SPACE)
     bounds = np.searchsorted(starts, np.append(0, ends)).tolist()
     rolled = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
     for i in range(SHINGLE_WORDS):
