@@ -15,25 +15,27 @@ import numpy as np
 
 from orbit_analytics.llm.batches import release_memory
 
-#: Words kept by a task; beyond this, only those in the texts at hand stay, the frequent ones among them.
-CACHE_WORDS = 600_000
+#: Words kept by a task (some 60 MB); beyond this, those met in one batch of texts only are dropped.
+CACHE_WORDS = 250_000
+#: Texts of new words encoded at a time.
+CHUNKS = 8
 #: A run of these after a letter or digit is always split off a word.
 ENDINGS = ".,;:!?#$%&*()[]\"-"
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer file at ``path``, without special tokens."""
+    """Encodes texts with the tokenizer file at ``path``, adding no special tokens."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.dtype = np.dtype("<u2") if max(vocabulary.values()) < 2**16 else np.dtype("<u4")
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.words: dict[str, bytes] = {}
+        self.met_once: set[str] = set()
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode unseen pieces; what is left without their endings is joined by spaces into a few long texts."""
@@ -48,8 +50,10 @@ class TextEncoder:
                     new.add(piece)
         new = list(new)
         chunks = [new[i:i + 2000] for i in range(0, len(new), 2000)]
-        for chunk, encoded in zip(chunks, self.tokenizer.encode_batch_fast([" " + " ".join(c) for c in chunks], add_special_tokens=False)):
-            ids = np.array(encoded.ids, self.dtype)
+        few = (chunks[i:i + CHUNKS] for i in range(0, len(chunks), CHUNKS))
+        encoded = (x for part in few for x in self.tokenizer.encode_batch_fast([" " + " ".join(c) for c in part], add_special_tokens=False))
+        for chunk, own in zip(chunks, encoded):
+            ids = np.array(own.ids, self.dtype)
             starts = np.flatnonzero(self.opens_word[ids])
             if len(starts) != len(chunk):
                 raise ValueError("the tokenizer does not keep a word's leading space")
@@ -65,8 +69,14 @@ class TextEncoder:
         split = [(t or "").split(" ") for t in texts]
         present = set().union(*(s[1:] for s in split))
         unseen = present - self.words.keys()
+        self.met_once -= present
+        if len(self.words) + len(unseen) > CACHE_WORDS:
+            for word in self.met_once:
+                self.words.pop(word, None)
+            self.met_once = set()
         if len(self.words) + len(unseen) > CACHE_WORDS:
             self.words = {word: self.words[word] for word in present - unseen}
+        self.met_once |= unseen
         self._learn(unseen)
         heads = self.tokenizer.encode_batch_fast([s[0] for s in split], add_special_tokens=False)
         out = []
@@ -81,7 +91,7 @@ class TextEncoder:
 
     def forget(self) -> None:
         """Drop the words kept so far, so that an idle worker holds little memory."""
-        self.words = {}
+        self.words, self.met_once = {}, set()
         release_memory()
 
 

@@ -45,16 +45,18 @@ COUNTED, NAMED = 1 << 22, 500_000
 
 
 class Phrases(NamedTuple):
-    """All phrases of a block of text: where words start and stop, their language, and hashes by number of words.
+    """All phrases of a block of text: where words start and stop, the part they are in, and hashes by number of words.
 
     ``hashes[n][i]`` stands for the ``n + 1`` words from word ``i`` on, and
-    ``whole[n][i]`` tells whether they lie in one piece.
+    ``whole[n][i]`` tells whether they lie in one piece.  ``marks`` has a
+    number for each word that depends on the words of its part alone.
     """
 
     data: bytes
     starts: np.ndarray
     stops: np.ndarray
-    langs: np.ndarray
+    parts: np.ndarray
+    marks: np.ndarray
     hashes: list[np.ndarray]
     whole: list[np.ndarray]
 
@@ -72,7 +74,10 @@ def read_phrases(langs: list[str], parts: list[bytes]) -> Phrases:
     for n in range(1, LONGEST):
         hashes.append(mix(hashes[-1][:-1] * STEP + words[n:]))
         whole.append(piece[n:] == piece[:len(piece) - n] if n < len(piece) else np.zeros(0, bool))
-    return Phrases(data, starts, stops, own, hashes, whole)
+    sums = np.append(np.uint64(0), np.cumsum(words))
+    bounds = np.searchsorted(own, np.arange(len(parts) + 1))
+    marks = (mix(sums[bounds[1:]] - sums[bounds[:-1]]) >> np.uint64(33)).astype(np.int32)
+    return Phrases(data, starts, stops, own, marks[own], hashes, whole)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Phrases]]:
@@ -117,32 +122,40 @@ def both_parts(inside: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 
 def count_hashes(docs: DataFrame, choose: Callable[[Phrases], Iterator[np.ndarray]]) -> DataFrame:
-    """How often each phrase that ``choose`` picks occurs, by ``hash``."""
+    """How often each phrase occurs, by ``hash``, and the mark of one text that holds it, its ``witness``.
+
+    ``choose`` tells which of the phrases of one word, of two and so on count.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, marks, size = [], [], 0
 
         def rows() -> pa.RecordBatch:
-            hashes, copies = np.unique(np.concatenate([np.array([], np.uint64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(copies)], ["hash", "copies"])
+            hashes, first, copies = np.unique(np.concatenate([np.array([], np.uint64), *held]), return_index=True, return_counts=True)
+            witness = np.concatenate([np.array([], np.int32), *marks])[first]
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(copies), pa.array(witness)], ["hash", "copies", "witness"])
 
         for _, phrases in text_blocks(batches):
-            for chosen in choose(phrases):
-                held.append(chosen)
-                size += len(chosen)
+            for hashes, chosen in zip(phrases.hashes, choose(phrases)):
+                held.append(hashes[chosen])
+                marks.append(phrases.marks[:len(chosen)][chosen])
+                size += len(held[-1])
             if size > COUNTED:
                 yield rows()
-                held, size = [], 0
+                held, marks, size = [], [], 0
         yield rows()
 
-    return docs.mapInArrow(count, "hash long, copies long").groupBy("hash").agg(F.sum("copies").alias("copies"))
+    counted = docs.mapInArrow(count, "hash long, copies long, witness int")
+    return counted.groupBy("hash").agg(F.sum("copies").alias("copies"), F.min("witness").alias("witness"))
 
 
-def name_phrases(docs: DataFrame, frequent: Broadcast, missed: Broadcast) -> DataFrame:
-    """Count ``frequent`` phrases and all that ``missed`` ones can grow into; the empty phrase counts all words.
+def name_phrases(docs: DataFrame, frequent: Broadcast, missed: Broadcast, witnessed: Broadcast) -> DataFrame:
+    """Find the words of ``frequent`` phrases, and count all that ``missed`` ones can grow into.
 
     A phrase around a missed one counts while its parts are frequent or may
-    turn out to be, so whatever the length, one pass closes the border.
+    turn out to be, so whatever the length, one pass closes the border.  The
+    words of other phrases are read in the text that is their witness, with 0
+    ``copies``.  The empty phrase counts all words of a language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,36 +164,38 @@ def name_phrases(docs: DataFrame, frequent: Broadcast, missed: Broadcast) -> Dat
         words: Counter = Counter()
 
         def rows() -> pa.RecordBatch:
-            found = [(*names[key], number) for key, number in copies.items()] + [(lang, "", number) for lang, number in words.items()]
-            columns = list(zip(*found)) or [(), (), ()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64())], ["lang", "phrase", "copies"])
+            found = [(key, *name, copies[key]) for key, name in names.items()] + [(None, lang, "", number) for lang, number in words.items()]
+            columns = list(zip(*found)) or [()] * 4
+            kinds = {"hash": pa.uint64(), "lang": pa.string(), "phrase": pa.string(), "copies": pa.int64()}
+            table = pa.RecordBatch.from_pydict({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns)})
+            return table.set_column(0, "hash", table.column(0).view(pa.int64()))
 
         for langs, phrases in text_blocks(batches):
-            for lang, number in zip(langs, np.bincount(phrases.langs, minlength=len(langs)).tolist()):
+            for lang, number in zip(langs, np.bincount(phrases.parts, minlength=len(langs)).tolist()):
                 words[lang] += number
+            places = phrases.marks.astype(np.uint64) << np.uint64(32)
             for n, (hashes, whole) in enumerate(zip(phrases.hashes, phrases.whole)):
                 around = within(hashes, missed.value)
                 if n:
                     around |= both_parts(inside, whole) & (grown[:-1] | grown[1:])
                 grown = around & whole
                 inside = (within(hashes, frequent.value) | grown) & whole
-                at = np.flatnonzero(inside)
+                at = np.flatnonzero(grown | inside & within(hashes ^ places[:len(hashes)], witnessed.value))
                 unique, first, numbers = np.unique(hashes[at], return_index=True, return_counts=True)
-                for key, place, number in zip(unique.tolist(), at[first].tolist(), numbers.tolist()):
+                for key, place, number in zip(unique.tolist(), at[first].tolist(), (numbers * grown[at[first]]).tolist()):
                     copies[key] += number
                     if key not in names:
                         text = phrases.data[phrases.starts[place]:phrases.stops[place + n]].lower()
-                        names[key] = langs[phrases.langs[place]], b" ".join(text.split()).decode("utf-8", "surrogatepass")
+                        names[key] = langs[phrases.parts[place]], b" ".join(text.split()).decode("utf-8", "surrogatepass")
             if len(names) > NAMED:
                 yield rows()
                 names, copies, words = {}, Counter(), Counter()
         yield rows()
 
-    return docs.mapInArrow(count, "lang string, phrase string, copies long").groupBy("lang", "phrase").agg(F.sum("copies").alias("copies"))
+    return docs.mapInArrow(count, "hash long, lang string, phrase string, copies long")
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, share: int = 16) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 30, share: int = 8) -> DataFrame:
     """Every phrase of up to four words that occurs ``least`` times in its language, with its exact ``copies``.
 
     One in ``share`` documents is the sample.  The empty phrase has the number
@@ -191,13 +206,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, share: int = 16) -> DataF
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("lang", "text")
     texts = texts.select("lang", "text")
 
-    proposed = count_hashes(sample, lambda p: (h[w] for h, w in zip(p.hashes, p.whole)))
+    proposed = count_hashes(sample, lambda phrases: phrases.whole)
     listed = send(bitmap(proposed.where(F.col("copies") >= max(2, least // share))))
 
     def listed_and_border(phrases: Phrases) -> Iterator[np.ndarray]:
-        yield phrases.hashes[0]
+        yield phrases.whole[0]
         for n in range(1, LONGEST):
-            yield phrases.hashes[n][both_parts(within(phrases.hashes[n - 1], listed.value) & phrases.whole[n - 1], phrases.whole[n])]
+            yield both_parts(within(phrases.hashes[n - 1], listed.value) & phrases.whole[n - 1], phrases.whole[n])
 
     found = written(count_hashes(texts, listed_and_border).where(F.col("copies") >= least))
 
@@ -205,9 +220,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, share: int = 16) -> DataF
     def was_listed(hashes: pd.Series) -> pd.Series:
         return pd.Series(within(hashes.to_numpy(np.int64).view(np.uint64), listed.value))
 
-    frequent, missed = send(bitmap(found)), send(bitmap(found.where(~was_listed("hash"))))
-    named = name_phrases(texts, frequent, missed)
-    return named.where((F.col("copies") >= least) | (F.col("phrase") == ""))
+    marked = found.select(F.col("hash").bitwiseXOR(F.shiftleft(F.col("witness").cast("long"), 32)).alias("hash"))
+    named = name_phrases(texts, send(bitmap(found)), send(bitmap(found.where(~was_listed("hash")))), send(bitmap(marked)))
+    words = named.where("phrase = ''").groupBy("lang", "phrase").agg(F.sum("copies").alias("copies"))
+    counted = found.select("hash", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("copies"), F.col("copies").alias("known"))
+    phrases = (named.where("phrase != ''").withColumn("known", F.lit(None).cast("long")).unionByName(counted).groupBy("hash")
+               .agg(F.max(F.struct("lang", "phrase")).alias("name"), F.coalesce(F.max("known"), F.sum("copies")).alias("copies")))
+    return phrases.where(F.col("copies") >= least).select("name.lang", "name.phrase", "copies").unionByName(words)
 
 
 def phrase_scores(counts: DataFrame) -> DataFrame:

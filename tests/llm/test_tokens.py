@@ -17,7 +17,6 @@ from orbit_analytics.llm.token_files import read_token_files, write_token_files
 @pytest.fixture(scope="module")
 def plain(tokenizer):
     single = Tokenizer.from_file(tokenizer)
-    single.encode_special_tokens = True
     return lambda text: single.encode(text or "", add_special_tokens=False).ids
 
 
@@ -27,12 +26,24 @@ def crc(ids):
 
 def test_encoder_equals_tokenizer(tokenizer, plain, odd_texts):
     encode = encoder(tokenizer)
-    texts = [*odd_texts, "a \n b", "x\n y", "a\n ", "b.' c!'s d's", "  ", "é. ﬁ, ²! a　b 　c", "end.) (start"]
+    texts = [*odd_texts, "a \n b", "x\n y", "a\n ", "b.' c!'s d's", "  ", "é. ﬁ, ²! a　b 　c", "end.) (start", "<|endoftext|>", "a<|endoftext|>b c<|endoftext|>. <|endoftext|> d"]
     for _ in range(2):  # the second time from the cache
         for text, ids in zip(texts, encode.encode(texts)):
             assert np.frombuffer(ids, encode.dtype).tolist() == plain(text), text
 
 
+def test_encoder_forgets_rare_words(tokenizer, plain, monkeypatch):
+    monkeypatch.setattr("orbit_analytics.llm.encoding.CACHE_WORDS", 60)
+    encode = encoder(tokenizer)
+    encode.forget()
+    for start in range(0, 300, 20):
+        text = " ".join(["a usual word", *(f"rare{n}" for n in range(start, start + 20))])
+        assert np.frombuffer(encode.encode([text])[0], encode.dtype).tolist() == plain(text)
+        assert len(encode.words) <= 60
+    assert "usual" in encode.words
+    encode.forget()
+
+
 def test_files_round_trip(spark, make_docs, tokenizer, plain, odd_texts):
     docs, folder = make_docs(odd_texts), new_folder(spark, "tokens")
     rows = read_token_files(write_token_files(docs, folder, tokenizer, end_id=0), folder).collect()
