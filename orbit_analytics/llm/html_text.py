@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbit_analytics.llm.batches import text_slices
+
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be been but by for from had has have he her his i in is it its not of on or she that the their they "
@@ -28,12 +30,14 @@ STOP_WORDS = frozenset(
     "sa se son sont sur un une vous "
     "al como con del el ella es esta este ha la las lo los más no para pero por que se si sin su sus una y ya".split())
 
+#: The attributes of a tag.  They end before the next "<" outside quotes, so a tag that is never closed is given up there.
+REST = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)\b(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>", re.I | re.S)
+    rf"|<svg\b{REST}(?<=/)>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title|button)\b{REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)\b(?P<rest>{REST})>"
+    r"|<[!?/][^<>]*+>", re.I | re.S)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -163,19 +167,18 @@ def main_blocks(found: list[Block], short: int = 70, link_share: float = 0.33, s
         words = [word.strip(".,;:!?()\"'*#$%&").lower() for word in text.split()]
         return sum(word in STOP_WORDS for word in words) / len(words)
 
-    judged = [] if marks_article else [
-        b.text for b in found if not b.marked and len(b.text) >= short and b.link_chars <= link_share * len(b.text)]
+    judged = [b.text for b in found if not b.marked and len(b.text) >= short
+              and (b.article if marks_article else b.link_chars <= link_share * len(b.text))]
     # Where the text as a whole has few of the listed words, it is in another language and they tell nothing.
     listed = sum(len(text) * stops(text) for text in judged) >= stop_share * sum(map(len, judged))
     for block in found:
-        if block.marked or marks_article and not block.article or block.link_chars > link_share * len(block.text):
+        linked = block.link_chars > link_share * len(block.text)
+        if block.marked or not block.article and (marks_article or linked):
             labels.append(False)
         elif len(block.text) < short:
             labels.append(None)
-        elif marks_article:
-            labels.append(True)
-        else:
-            labels.append(not listed or stops(block.text) >= stop_share)
+        else:  # an article's own text is kept, but where it is mostly a link it must read like a sentence
+            labels.append(marks_article and not linked or not listed or stops(block.text) >= stop_share)
     # Blocks outside a marked article are decided, so they don't speak for short blocks inside it.
     votes = [None if marks_article and not block.article or block.marked else label for block, label in zip(found, labels)]
 
@@ -208,7 +211,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             texts = ["\n\n".join(main_blocks(blocks(page or ""))) for page in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],

@@ -8,15 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbit_analytics.llm.batches import text_slices
 from orbit_analytics.llm.folders import written
 from orbit_analytics.llm.html_text import blocks
+from orbit_analytics.llm.joins import BROADCAST_ROWS
 
 
 def page_lines(pages: DataFrame) -> DataFrame:
     """Each page with its ``host`` (lower case, null if the URL has none) and the ``lines`` of its visible text."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             lines = [[block.text for block in blocks(page or "")] for page in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lines, pa.list_(pa.string()))],
                                              ["page_id", "host", "lines"])
@@ -38,13 +40,16 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.2, least_pages: int = 3)
     Pages are taken apart once and their lines written to the shared folder.
     Counts are summed per task before they are shuffled, and a host has at most
     1 / ``ratio`` times as many repeated lines as a page has lines on average.
+    The repeated lines go to the pages unless there are very many of them.
     """
     lined = written(page_lines(pages))
     seen = lined.select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
     totals = lined.groupBy(F.col("host").alias("site")).agg(F.count("*").alias("site_pages"))
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    repeated = (counts.join(totals, F.col("host").eqNullSafe(F.col("site"))).where(F.col("n") > ratio * F.col("site_pages"))
-                .groupBy("site").agg(F.collect_list("line").alias("repeated")))
+    repeated = written(counts.join(totals, F.col("host").eqNullSafe(F.col("site"))).where(F.col("n") > ratio * F.col("site_pages")).select("site", "line"))
+    few = repeated.count() <= BROADCAST_ROWS
+    repeated = repeated.groupBy("site").agg(F.collect_list("line").alias("repeated"))
+    repeated = F.broadcast(repeated) if few else repeated
     kept = F.filter("lines", lambda line: ~F.array_contains(F.coalesce("repeated", F.array().cast("array<bigint>")), F.xxhash64(line)))
     return (lined.join(repeated, F.col("host").eqNullSafe(F.col("site")), "left").withColumn("kept", kept)
             .select("page_id", "host", F.array_join("kept", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),

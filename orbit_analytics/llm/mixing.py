@@ -1,26 +1,29 @@
 """Mix sources to target weights by Pareto order sampling.
 
 A source whose target is ``r`` times its size takes every document
-``floor(r)`` times for certain.  The rest of the target is a sample whose
-inclusion odds differ between sources: documents are ranked by random odds
-divided by inclusion odds, and those of lowest rank are taken until the
-source's words are used up.
+``floor(r)`` times for certain.  The rest of the target is a sample in which
+longer documents are more likely than short ones: documents are ranked by
+random odds divided by their inclusion odds, and those of lowest rank are taken
+until the source's words are used up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orbit_analytics.llm.words import word_count
 from orbit_analytics.session import checkpoint_dir
 
+#: Words of a document that is preferred half as much as the longest.
+HALF_SIZE = 200
+
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """Words to take of each source.
 
-    ``sizes`` has ``source`` and ``source_size``.  Sources in code-point order,
+    ``sizes`` has ``source`` and ``source_size``; other columns stay.  Sources in code-point order,
     null last, get ``weights`` in turn and share ``share`` of all words; none
     gets more than ``most`` times its size, and what it can't take goes to the
     others by weight.  That is one common level: a target is the smaller of the
@@ -40,7 +43,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         / F.sum("weight").over(onward))
     # With the fullest sources capped one by one the level rises, and falls once a source is capped too early.
     return (levels.withColumn("common", F.max("level").over(everything))
-            .select("source", "source_size", F.least("cap", F.col("common") * F.col("weight")).alias("target")))
+            .select(*sizes.columns, F.least("cap", F.col("common") * F.col("weight")).alias("target")))
+
+
+def inclusion_chance(part: Column, size: Column, source_size: Column, weighed: Column) -> Column:
+    """The chance of a document of ``size`` words when a ``part`` of its source's words is to be sampled.
+
+    ``weighed`` sums standing times size over the source.  Chances lie around
+    ``part`` so that the words expected are ``part`` of all.
+    """
+    away = (standing(size) - F.when(source_size > 0, weighed / source_size).otherwise(0.0)) / 1000
+    return part + away * F.least(part, 1 - part)
+
+
+def standing(size: Column) -> Column:
+    """How much a document of ``size`` words is preferred, from 0 to 1000; 500 at ``HALF_SIZE`` words."""
+    return F.floor(1000 * size / (size + HALF_SIZE))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
@@ -62,16 +80,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     checkpoint_dir(docs.sparkSession)
     row_hash = F.xxhash64("doc_id", "text")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_hash.alias("row_hash")).checkpoint()
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(standing(F.col("size")) * F.col("size")).alias("weighed"))
+    targets = source_targets(sources, weights, share, most)
     targets = targets.select(
-        F.col("source").alias("of"), "source_size", "target",
+        F.col("source").alias("of"), "source_size", "target", "weighed",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"))
 
     random = (F.pmod(F.xxhash64(F.lit(seed), "row_hash"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     part = F.col("rate") - F.floor("rate")
     ranked = (sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
               .withColumn("whole", F.floor("rate")).withColumn("random", random)
-              .withColumn("rank", F.when(part > 0, F.col("random") / (1 - F.col("random")) / (part / (1 - part))))
+              .withColumn("chance", inclusion_chance(part, F.col("size"), F.col("source_size"), F.col("weighed")))
+              .withColumn("rank", F.when(part > 0, F.col("random") / (1 - F.col("random")) / (F.col("chance") / (1 - F.col("chance")))))
               # Ranks run from 0 to infinity; their share of the way there makes even steps.
               .withColumn("step", F.floor(steps * F.col("rank") / (F.col("rank") + (1 - part) / part)).cast("int")))
 

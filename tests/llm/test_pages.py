@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 
 import pytest
 
@@ -101,6 +102,22 @@ def test_an_svg_without_content_hides_no_text():
     assert [block.text for block in blocks(page)] == ["one two", "three", "four five"]
 
 
+@pytest.mark.parametrize("unit", ["<a href=x ", "</x ", "<svg a ", "<p class='a b ", "<a \"", "<!x "])
+def test_unclosed_tags_take_no_longer_than_others(unit):
+    """A megabyte of deliberately broken markup."""
+    began = time.process_time()
+    blocks(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - began < 2
+
+
+def test_linked_text_in_an_article_stays():
+    linked = "This whole paragraph of the article is a link, and it is as much a part of the text as the others are."
+    menu = "Windows Linux Android Firmware Drivers Manuals Downloads Archive Forum Wiki Tickets Releases"
+    own = "The article has a paragraph of its own that is long enough to be told from a menu and has no link in it."
+    page = f"<article><p>{own}</p><p><a href=x>{linked}</a></p><p><a href=y>Short link</a></p><p><a href=z>{menu}</a></p></article>"
+    assert main_blocks(blocks(page)) == [own, linked, "Short link"]
+
+
 def test_extract_rows(spark):
     pages = spark.createDataFrame([(1, "u", f"<article><p>{LONG}</p></article>"), (2, None, None), (2, None, None)], PAGE)
     assert sorted((r.page_id, r.text, r.n_chars) for r in extract_text(pages).collect()) == [(1, LONG, len(LONG)), (2, "", 0), (2, "", 0)]

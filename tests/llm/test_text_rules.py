@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orbit_analytics.llm.language_id import RANKS, Profiles, identify_language, learn_profiles, nearest_language, top_grams
 from orbit_analytics.llm.mixing import mix_sources
@@ -50,6 +52,24 @@ def test_mix_meets_targets(make_docs):
     assert dict(zip(again["doc_id"], again["copies"])) == dict(zip(rows["doc_id"], rows["copies"]))
 
 
+def test_mix_takes_documents_in_pareto_order(make_docs):
+    """Against a ranking of each source's documents by random odds over inclusion odds."""
+    texts = [" ".join(["w"] * (1 + i * i % 997)) for i in range(900)]
+    docs = make_docs(texts, sources=["a" if i % 3 else "b" for i in range(900)])
+    draw = F.pmod(F.xxhash64(F.lit(17), "row_hash"), F.lit(1 << 52)).alias("draw")
+    rows = mix_sources(docs, weights=(2, 1), share=0.9).select("*", draw).toPandas()
+    for _, own in rows.groupby("source"):
+        sizes, part = own["size"].to_numpy(), own["target"].iloc[0] / own["source_size"].iloc[0]
+        assert 0 < part < 1
+        standing = 1000 * sizes // (sizes + 200)
+        chance = part + (standing - (standing * sizes).sum() / sizes.sum()) / 1000 * min(part, 1 - part)
+        random = (own["draw"].to_numpy() + 0.5) / 2**52
+        order = np.argsort(random / (1 - random) / (chance / (1 - chance)))
+        before = np.cumsum(sizes[order]) - sizes[order]
+        assert own["copies"].to_numpy()[order].tolist() == (before + sizes[order] / 2 <= own["target"].iloc[0]).astype(int).tolist()
+        assert own.loc[sizes > 500, "copies"].mean() > own.loc[sizes < 50, "copies"].mean()
+
+
 def test_mix_of_nothing(make_docs):
     assert mix_sources(make_docs(["x"]).limit(0)).count() == 0
     assert [r.copies for r in mix_sources(make_docs([None, ""])).collect()] == [0, 0]
