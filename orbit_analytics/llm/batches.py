@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,16 @@ def release_memory() -> None:
         trim(0)
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work``, after which all that it held is freed and given back, so that an idle worker is small."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in slices of about ``SLICE_BYTES`` of text in ``column``."""
     for batch in batches:
@@ -29,4 +39,3 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.R
             starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1)).tolist()
             for start, end in zip(starts, [*starts[1:], batch.num_rows]):
                 yield batch.slice(start, end - start)
-    release_memory()

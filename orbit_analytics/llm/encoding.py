@@ -13,8 +13,6 @@ from functools import lru_cache
 
 import numpy as np
 
-from orbit_analytics.llm.batches import release_memory
-
 #: Words kept by a task (some 60 MB); beyond this, those met in one batch of texts only are dropped.
 CACHE_WORDS = 250_000
 #: Texts of new words encoded at a time.
@@ -92,7 +90,6 @@ class TextEncoder:
     def forget(self) -> None:
         """Drop the words kept so far, so that an idle worker holds little memory."""
         self.words, self.met_once = {}, set()
-        release_memory()
 
 
 @lru_cache(maxsize=1)

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orbit_analytics.llm.batches import release_memory
+
 #: n-grams of a profile, and of a document.
 RANKS = 300
 UNKNOWN = "und"
@@ -116,8 +118,11 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text") -
     """
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([nearest_language(t, profiles) for t in texts], columns=["lang_pred", "score"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([nearest_language(t, profiles) for t in texts], columns=["lang_pred", "score"])
+            del texts
+        release_memory()
 
     # Marked so that a filter on the language does not make Spark predict twice.
     found = docs.withColumn("_language", predict.asNondeterministic()(F.col(text)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbit_analytics.llm.batches import text_slices
+from orbit_analytics.llm.batches import text_slices, tidy
 from orbit_analytics.llm.folders import written
 from orbit_analytics.llm.html_text import blocks
 from orbit_analytics.llm.joins import BROADCAST_ROWS
@@ -25,7 +25,7 @@ def page_lines(pages: DataFrame) -> DataFrame:
 
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(F.col("page_id").cast("long"), F.nullif(host, F.lit("")).alias("host"), F.col("html").cast("string"))
-    return rows.mapInArrow(split, "page_id long, host string, lines array<string>")
+    return rows.mapInArrow(tidy(split), "page_id long, host string, lines array<string>")
 
 
 def drop_site_lines(pages: DataFrame, ratio: float = 0.2, least_pages: int = 3) -> DataFrame:

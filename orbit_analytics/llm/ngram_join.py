@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbit_analytics.llm.batches import text_slices
+from orbit_analytics.llm.batches import text_slices, tidy
 from orbit_analytics.llm.components import connected_components
 from orbit_analytics.llm.folders import written
 from orbit_analytics.llm.joins import counted_broadcast
@@ -102,7 +102,7 @@ def read_sets(docs: DataFrame) -> DataFrame:
                 held, size = [], 0
         yield counts()
 
-    return docs.mapInArrow(read, schema)
+    return docs.mapInArrow(tidy(read), schema)
 
 
 def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -144,7 +144,7 @@ def list_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             key, mark, size, rest = map(np.concatenate, columns)
             yield pa.RecordBatch.from_pydict({"key": key, "set": mark, "n": size.astype(np.int32), "rest": rest.astype(np.int32)})
 
-    return docs.select("text").mapInArrow(read, "key long, set long, n int, rest int")
+    return docs.select("text").mapInArrow(tidy(read), "key long, set long, n int, rest int")
 
 
 def may_link(n: np.ndarray, rest: np.ndarray, other_n: np.ndarray, other_rest: np.ndarray) -> np.ndarray:
@@ -192,7 +192,7 @@ def span_lists(entries: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
     ordered = entries.repartition("key").sortWithinPartitions("key", "set")
-    return ordered.mapInArrow(scan, "a long, b long").distinct()
+    return ordered.mapInArrow(tidy(scan), "a long, b long").distinct()
 
 
 def link_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -280,8 +280,8 @@ def sketch_links(texts: DataFrame) -> DataFrame:
             edges = np.concatenate(found)
             yield pa.RecordBatch.from_pydict({"a": edges[:, 0], "b": edges[:, 1]})
 
-    drawn = texts.select("component", "blocks", "set", "text").mapInArrow(draw, "component long, blocks long, set long, n long, sketch binary")
-    return deal_blocks(drawn, "set", "n", "sketch").mapInArrow(compare, "a long, b long")
+    drawn = texts.select("component", "blocks", "set", "text").mapInArrow(tidy(draw), "component long, blocks long, set long, n long, sketch binary")
+    return deal_blocks(drawn, "set", "n", "sketch").mapInArrow(tidy(compare), "a long, b long")
 
 
 def check_links(texts: DataFrame) -> DataFrame:
@@ -309,7 +309,7 @@ def check_links(texts: DataFrame) -> DataFrame:
             a, b = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return deal_blocks(texts, "text").mapInArrow(check, "a long, b long")
+    return deal_blocks(texts, "text").mapInArrow(tidy(check), "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orbit_analytics.llm.batches import text_slices
+from orbit_analytics.llm.batches import text_slices, tidy
 from orbit_analytics.llm.encoding import encoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, per_sequence long, part long, rank long"
@@ -68,7 +68,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, p
         encode.forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(cut, PIECES + ", ids binary" * with_ids)
+    return rows.mapInArrow(tidy(cut), PIECES + ", ids binary" * with_ids)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orbit_analytics.llm.batches import text_slices
+from orbit_analytics.llm.batches import text_slices, tidy
 from orbit_analytics.llm.folders import written
 from orbit_analytics.llm.shingles import BLOCK_BYTES, STEP, byte_class, hash_words, mix
 
@@ -145,7 +145,7 @@ def count_hashes(docs: DataFrame, choose: Callable[[Phrases], Iterator[np.ndarra
                 held, marks, size = [], [], 0
         yield rows()
 
-    counted = docs.mapInArrow(count, "hash long, copies long, witness int")
+    counted = docs.mapInArrow(tidy(count), "hash long, copies long, witness int")
     return counted.groupBy("hash").agg(F.sum("copies").alias("copies"), F.min("witness").alias("witness"))
 
 
@@ -192,7 +192,7 @@ def name_phrases(docs: DataFrame, frequent: Broadcast, missed: Broadcast, witnes
                 names, copies, words = {}, Counter(), Counter()
         yield rows()
 
-    return docs.mapInArrow(count, "hash long, lang string, phrase string, copies long")
+    return docs.mapInArrow(tidy(count), "hash long, lang string, phrase string, copies long")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, share: int = 8) -> DataFrame:

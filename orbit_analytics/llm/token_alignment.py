@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbit_analytics.llm.batches import release_memory, text_slices
+from orbit_analytics.llm.batches import text_slices, tidy
 from orbit_analytics.llm.folders import written
 from orbit_analytics.llm.joins import counted_broadcast
 
@@ -222,9 +222,8 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, numbers), pa.array(digests, pa.string()), *lists], [field.split()[0] for field in schema.split(", ")])
         known.forget()
-        release_memory()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(align), schema)
 
 
 def token_links(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orbit_analytics.llm.batches import text_slices
+from orbit_analytics.llm.batches import text_slices, tidy
 from orbit_analytics.llm.encoding import encoder
 from orbit_analytics.llm.folders import open_folder
 
@@ -68,7 +68,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 "documents": [documents], "ids": [position]})
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(write, MANIFEST).checkpoint()
+    return ordered.mapInArrow(tidy(write), MANIFEST).checkpoint()
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
@@ -99,4 +99,4 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("base", F.coalesce(F.sum("ids").over(before), F.lit(0)))
-    return placed.repartition(max(1, files.count())).mapInArrow(read, SPANS)
+    return placed.repartition(max(1, files.count())).mapInArrow(tidy(read), SPANS)

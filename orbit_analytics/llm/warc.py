@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbit_analytics.llm.batches import text_slices, tidy
 from orbit_analytics.llm.folders import open_folder
 
 DATE = "2000-01-01T00:00:00Z"
@@ -65,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100) -> Dat
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, path = open_folder(folder)
         name, file = f"{uuid.uuid4().hex}.warc.gz", None
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             file = file or (fs.open_output_stream(f"{path}/{name}", compression=None) if batch.num_rows else None)
             for page_id, url, html, digest, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
                 packer = zlib.compressobj(3, zlib.DEFLATED, 31)
@@ -75,7 +76,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100) -> Dat
             file.close()
             yield pa.RecordBatch.from_pydict({"archive": [name]})
 
-    return rows.mapInArrow(write, "archive string").checkpoint()
+    return rows.mapInArrow(tidy(write), "archive string").checkpoint()
 
 
 def parse_records(data: bytes) -> list[dict]:
@@ -171,4 +172,4 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                     rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(read, RECORDS)
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(tidy(read), RECORDS)

@@ -114,8 +114,8 @@ def test_linked_text_in_an_article_stays():
     linked = "This whole paragraph of the article is a link, and it is as much a part of the text as the others are."
     menu = "Windows Linux Android Firmware Drivers Manuals Downloads Archive Forum Wiki Tickets Releases"
     own = "The article has a paragraph of its own that is long enough to be told from a menu and has no link in it."
-    page = f"<article><p>{own}</p><p><a href=x>{linked}</a></p><p><a href=y>Short link</a></p><p><a href=z>{menu}</a></p></article>"
-    assert main_blocks(blocks(page)) == [own, linked, "Short link"]
+    page = f"<article><p>{own}</p><p><a href=x>{linked}</a></p><p><a href=y>Short link</a></p><p>{own}</p><p><a href=z>{menu}</a></p></article>"
+    assert main_blocks(blocks(page)) == [own, linked, "Short link", own]
 
 
 def test_extract_rows(spark):
