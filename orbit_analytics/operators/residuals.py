@@ -130,11 +130,19 @@ def residual_rows(history: DataFrame, *, bucket_us: int = DEFAULT_BUCKET_US, eng
     return residuals_from_pairs(paired_sets(history, bucket_us=bucket_us), engine=engine)
 
 
+def own_states(sets: DataFrame, *, engine: str = "arrow") -> DataFrame:
+    """Decoded element sets with their state at their own epoch, in columns named ``cur_``."""
+    return _propagate(sets, "", F.lit(0.0), "cur_", engine=engine)
+
+
 def residuals_from_pairs(paired: DataFrame, *, engine: str = "arrow") -> DataFrame:
-    """Residual measures of already paired sets (see :func:`paired_sets`)."""
+    """Residual measures of already paired sets (see :func:`paired_sets`).
+
+    States added by :func:`own_states` before pairing are used as they are.
+    """
     tsince = (F.col("tle_epoch_us") - F.col("prev_tle_epoch_us")) / F.lit(MICROS_PER_MINUTE)
     paired = paired.withColumn("_prev_ok", F.col("prev_valid") & F.col("tle_epoch_us").isNotNull())
-    cur = _propagate(paired, "", F.lit(0.0), "cur_", engine=engine)
+    cur = paired if "cur_status" in paired.columns else own_states(paired, engine=engine)
     both = _propagate(cur, "prev_", tsince, "sim_", valid="_prev_ok", engine=engine)
 
     r = V.vec("cur_")

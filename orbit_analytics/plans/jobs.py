@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import conjunctions as A
+from ..operators import covariance as V
 from ..operators import distributions as D
 from ..operators import observations as O
 from ..operators import pairing as W
@@ -140,6 +142,14 @@ def tracking_residuals(spark: SparkSession, base: str) -> DataFrame:
     return Store(spark, base).residuals
 
 
+def covariance_by_age(spark: SparkSession, base: str, bin_h: int = 6) -> DataFrame:
+    return V.covariance_by_age(Store(spark, base).history, bin_h)
+
+
+def close_approaches(spark: SparkSession, base: str, as_of=dt.datetime(2023, 1, 1), days: float = 7, max_km: float = 50) -> DataFrame:
+    return A.close_approaches(Store(spark, base).history, as_of, days, max_km)
+
+
 def propagation_failures(spark: SparkSession, base: str) -> DataFrame:
     return K.propagation_failures(Store(spark, base).residuals)
 
