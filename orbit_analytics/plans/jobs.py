@@ -8,6 +8,7 @@ defaults the analyses use.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from ..operators import quality as Q
 from ..operators import requests as R
 from ..operators import residual_stats as S
 from ..operators import residuals as K
+from ..operators.residual_store import ResidualStore
+from ..session import work_dir
 from ..sources import catalogue as C
 from ..sources import history as H
 from .store import Store
@@ -128,6 +131,15 @@ def incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
     return R.incremental_refresh(t.run_requests, s.catalogue, t.ignore_list, t.stored_files)
 
 
+def residual_store_refresh(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Bring the residual store at ``store`` up to date; without one, a new store starts from the landed file records."""
+    s = Store(spark, base)
+    t = s.tables
+    residuals = ResidualStore(spark, store or work_dir(spark, f"residual_store-{uuid.uuid4().hex}"))
+    files = residuals.refresh(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list, t.stored_files)
+    return files.withColumnRenamed("norad_cat_id", "norad_id")
+
+
 # Elements, propagation and residuals
 
 def decode_elements(spark: SparkSession, base: str) -> DataFrame:

@@ -96,11 +96,6 @@ def window_name() -> Column:
     return F.concat_ws("-", *[F.regexp_replace(F.col(c).cast("string"), "[^0-9]", "") for c in ("window_start", "window_end")])
 
 
-def write_residuals(residuals: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Store residual rows per launch, object and ``window``, sorted by epoch."""
-    write_partitioned(residuals, path, ["launch_id", "norad_id", "window"], ["epoch"], fmt)
-
-
 def write_catalogue(catalogue: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store the payload catalogue per launch, sorted by catalogue number."""
     write_partitioned(catalogue, path, ["launch_id"], ["norad_id"], fmt)
@@ -121,25 +116,3 @@ def read_materialized(spark: SparkSession, path: str, schema: T.StructType | Non
     if launches is not None:
         df = df.where(F.col("launch_id").isin(list(launches)))
     return df
-
-
-def stored_file_records(objects: DataFrame, path: str) -> DataFrame:
-    """One stored-file record per launch, object and request window of ``objects``.
-
-    ``size_bytes`` is 0 where the window had no rows to store.
-    """
-    base = path.rstrip("/")
-    folder = F.format_string("launch_id=%s/norad_id=%s/window=%s", "launch_id", F.col("norad_id").cast("string"), window_name())
-    # Only names and lengths are read of the files.
-    sizes = (objects.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(base)
-             .groupBy(F.regexp_extract("path", "launch_id=[^/]*/norad_id=[^/]*/window=[^/]*", 0).alias("_folder"))
-             .agg(F.sum("length").alias("_size")))
-    asked = objects.select("launch_id", "norad_id", "window_start", "window_end", folder.alias("_folder")).distinct()
-    return asked.join(sizes, "_folder", "left").select(
-        F.xxhash64("launch_id", "norad_id", "window_start", "window_end").alias("file_id"),
-        "launch_id", F.col("norad_id").alias("norad_cat_id"),
-        F.concat(F.lit(base + "/"), "_folder").alias("path"),
-        "window_start", "window_end",
-        F.current_timestamp().cast("timestamp_ntz").alias("written_at"),
-        F.coalesce("_size", F.lit(0)).cast("long").alias("size_bytes"),
-    )

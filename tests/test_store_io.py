@@ -8,7 +8,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from orbit_analytics.operators.refresh import refresh_residuals
 from orbit_analytics.plans.store import Store
 from orbit_analytics.sources import store_io as IO
 from orbit_analytics.sources.tables import read_table
@@ -51,44 +50,3 @@ def test_catalogue_json_pages(spark):
     changed = os.path.getmtime(os.path.join(folder, "2018-001_page1.json"))
     assert abs(pages.select(F.unix_timestamp(F.col("fetched_at").cast("timestamp"))).first()[0] - changed) < 2
     assert r.launch_id == "2018-001" and r.page_number == 1 and r.data[0].attributes.satno == 43000
-
-
-def test_store_keeps_untouched_objects_and_rerun_changes_nothing(spark, small_dir):
-    s = Store(spark, small_dir)
-    t = s.tables
-    folder = tempfile.mkdtemp(prefix="store-")
-    out = os.path.join(folder, "residuals")
-    empty = spark.createDataFrame([], t.stored_files.schema)
-    records = refresh_residuals(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list, empty, out)
-    first_records = records.count()
-    stored = IO.read_materialized(spark, out)
-    cols, first = rows_of_spark(stored.drop("run_name"))
-    assert sum(first.values()) > 0 and first_records > 0
-    # the recorded files cover every request: a second refresh recomputes nothing and writes nothing new
-    recorded = records.select(t.stored_files.columns)
-    again = refresh_residuals(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list, recorded, out)
-    assert again.count() == 0
-    _, second = rows_of_spark(IO.read_materialized(spark, out).drop("run_name"))
-    assert first == second
-
-    # A forced repeat of a request computes its objects again.
-    one = t.run_requests.where("window_start < window_end").orderBy("request_id").limit(1).withColumn("force_regen", F.lit(False))
-    repeat = one.withColumn("request_id", F.col("request_id") + 1).withColumn("force_regen", F.lit(True))
-    args = s.catalogue, t.ignore_list, recorded, out
-    assert refresh_residuals(s.pairing_history, one, *args).count() == 0
-    assert refresh_residuals(s.pairing_history, one.unionByName(repeat), *args).count() > 0
-
-
-def test_a_new_window_leaves_stored_windows(spark, small_dir):
-    s = Store(spark, small_dir)
-    t = s.tables
-    out = os.path.join(tempfile.mkdtemp(prefix="store-"), "residuals")
-    first = t.run_requests.where("window_start < window_end").orderBy("request_id").withColumn("force_regen", F.lit(False))
-    later = (first.withColumn("window_end", F.col("window_end") + F.expr("interval 1 day"))
-             .withColumn("request_id", F.col("request_id") + 1_000_000))
-    records = refresh_residuals(s.pairing_history, first, s.catalogue, t.ignore_list, t.stored_files.limit(0), out)
-    before = set(map(tuple, IO.read_materialized(spark, out).select("norad_id", "window", "epoch").collect()))
-    refresh_residuals(s.pairing_history, first.unionByName(later), s.catalogue, t.ignore_list,
-                      records.select(t.stored_files.columns), out)
-    after = set(map(tuple, IO.read_materialized(spark, out).select("norad_id", "window", "epoch").collect()))
-    assert before and before < after
