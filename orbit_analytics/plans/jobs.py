@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import conjunctions as A
 from ..operators import covariance as V
 from ..operators import distributions as D
+from ..operators import downloads as L
 from ..operators import observations as O
 from ..operators import pairing as W
 from ..operators import population as P
@@ -131,6 +132,18 @@ def incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
     return R.incremental_refresh(t.run_requests, s.catalogue, t.ignore_list, t.stored_files)
 
 
+def fetch_schedule(spark: SparkSession, base: str, limit: int = 300) -> DataFrame:
+    s = Store(spark, base)
+    t = s.tables
+    return L.fetch_schedule(t.run_requests, s.catalogue, t.ignore_list, t.stored_files, limit)
+
+
+def ignore_candidates(spark: SparkSession, base: str) -> DataFrame:
+    s = Store(spark, base)
+    t = s.tables
+    return L.screen_failures(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list, t.fetch_log).candidates
+
+
 def residual_store_refresh(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Bring the residual store at ``store`` up to date; without one, a new store starts from the landed file records."""
     s = Store(spark, base)
