@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timecols import parse_iso_ntz
 from ..plans.sizing import broadcast_if_small
 from .residuals import RESIDUAL_COLUMNS, residual_rows
 from .requests import distinct_requests, request_objects
@@ -39,18 +40,26 @@ def requested_objects(requests: DataFrame, catalogue: DataFrame, ignore_list: Da
     return request_objects(reqs, catalogue, ignore_list)
 
 
-def windowed_history(history: DataFrame, objects: DataFrame) -> DataFrame:
-    """History of requested objects inside the envelope of their windows.
+def envelopes(objects: DataFrame) -> DataFrame:
+    """Earliest start and latest end of each object's windows; broadcast where its size allows."""
+    return broadcast_if_small(objects.groupBy("norad_id").agg(F.min("window_start").alias("_lo"), F.max("window_end").alias("_hi")))
+
 
-    The envelope (earliest start, latest end per object) is one row per
-    object; it is joined on the object id, so rows outside every window
-    are dropped before the pairing shuffle.
+def landed_in_windows(element_sets: DataFrame, objects: DataFrame) -> DataFrame:
+    """The landed rows that some window of ``objects`` asks for, picked before the history is shuffled.
+
+    Rows of the same object and epoch stay together, so cleaning the rest
+    chooses among the same rows as cleaning everything.
     """
-    envelope = objects.groupBy("norad_id").agg(
-        F.min("window_start").alias("_lo"), F.max("window_end").alias("_hi")
-    )
-    env = broadcast_if_small(envelope)
-    return (history.join(env, "norad_id")
+    epoch = parse_iso_ntz("epoch")
+    env = envelopes(objects).withColumnRenamed("norad_id", "_asked")
+    landed = element_sets.join(env, F.col("norad_cat_id") == F.col("_asked"))
+    return landed.where((epoch > F.col("_lo")) & (epoch < F.col("_hi"))).select(element_sets.columns)
+
+
+def windowed_history(history: DataFrame, objects: DataFrame) -> DataFrame:
+    """History of requested objects inside the envelope of their windows."""
+    return (history.join(envelopes(objects), "norad_id")
             .where((F.col("epoch") > F.col("_lo")) & (F.col("epoch") < F.col("_hi")))
             .drop("_lo", "_hi"))
 

@@ -141,7 +141,7 @@ def fetch_schedule(spark: SparkSession, base: str, limit: int = 300) -> DataFram
 def ignore_candidates(spark: SparkSession, base: str) -> DataFrame:
     s = Store(spark, base)
     t = s.tables
-    return L.screen_failures(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list, t.fetch_log).candidates
+    return L.screen_failures(s.requested_history(t.run_requests), t.run_requests, s.catalogue, t.ignore_list, t.fetch_log).candidates
 
 
 def residual_store_refresh(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
@@ -149,7 +149,7 @@ def residual_store_refresh(spark: SparkSession, base: str, store: str | None = N
     s = Store(spark, base)
     t = s.tables
     residuals = ResidualStore(spark, store or work_dir(spark, f"residual_store-{uuid.uuid4().hex}"))
-    files = residuals.refresh(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list, t.stored_files)
+    files = residuals.refresh(s.requested_history(t.run_requests), t.run_requests, s.catalogue, t.ignore_list, t.stored_files)
     return files.withColumnRenamed("norad_cat_id", "norad_id")
 
 
@@ -206,7 +206,7 @@ def ephemeris_grid(spark: SparkSession, base: str, step_min: int = 60) -> DataFr
 def build_residuals(spark: SparkSession, base: str) -> DataFrame:
     s = Store(spark, base)
     t = s.tables
-    return O.build_residuals(s.pairing_history, t.run_requests, s.catalogue, t.ignore_list)
+    return O.build_residuals(s.requested_history(t.run_requests), t.run_requests, s.catalogue, t.ignore_list)
 
 
 def launch_observations(spark: SparkSession, base: str) -> DataFrame:
