@@ -41,7 +41,7 @@ _CUT = re.compile(b"[" + re.escape(ENDS) + b"]")
 #: Bits of a bitmap of phrases, as a power of two: 16 MB.
 MAP_BITS = 27
 #: Hashes counted at a time by a task, and phrases whose texts it holds.
-COUNTED, NAMED = 1 << 22, 500_000
+COUNTED, NAMED = 1 << 21, 500_000
 
 
 class Phrases(NamedTuple):
@@ -221,7 +221,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, share: int = 8) -> DataFr
         return pd.Series(within(hashes.to_numpy(np.int64).view(np.uint64), listed.value))
 
     marked = found.select(F.col("hash").bitwiseXOR(F.shiftleft(F.col("witness").cast("long"), 32)).alias("hash"))
-    named = name_phrases(texts, send(bitmap(found)), send(bitmap(found.where(~was_listed("hash")))), send(bitmap(marked)))
+    named = written(name_phrases(texts, send(bitmap(found)), send(bitmap(found.where(~was_listed("hash")))), send(bitmap(marked))))
     words = named.where("phrase = ''").groupBy("lang", "phrase").agg(F.sum("copies").alias("copies"))
     counted = found.select("hash", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("copies"), F.col("copies").alias("known"))
     phrases = (named.where("phrase != ''").withColumn("known", F.lit(None).cast("long")).unionByName(counted).groupBy("hash")
