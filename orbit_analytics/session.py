@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_CONF = "spark.orbit.state.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,6 +41,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}"
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """A folder for what later sessions go on with: stream state and fitted models.
+
+    It lies in the shared folder that ``spark.orbit.state.dir`` names.  Where
+    that is unset it lasts for this session only.
+    """
+    base = spark.conf.get(STATE_CONF, None)
+    return f"{base.rstrip('/')}/{name}" if base else work_dir(spark, name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and read it back.
 

@@ -22,6 +22,7 @@ from ..operators.pairing import DEFAULT_BUCKET_US, attach_previous
 from ..operators.residuals import RESIDUAL_COLUMNS, paired_sets, residuals_from_pairs
 from ..sources.history import clean_history
 from ..sources.tables import SCHEMAS, table_path
+from .gap_log import GapAlertLog
 from .upsert_log import log_path, read_latest, run_available, write_batch
 
 LATE_AFTER_S = 3 * 86_400
@@ -227,3 +228,11 @@ def stream_update_gap_alerts(spark: SparkSession, base: str, max_gap_h: float =
                         "norad_id bigint, epoch timestamp_ntz, prev_epoch timestamp_ntz, gp_id bigint, "
                         "gap_s double, landed_at timestamp_ntz")
     return pairs.where(F.col("gap_s") > F.lit(float(max_gap_h) * 3600)).select("norad_id", "prev_epoch", "epoch", "gap_s")
+
+
+def gap_alert_events(spark: SparkSession, base: str, max_gap_h: float = 72, max_files: int | None = None) -> DataFrame:
+    """Every alert as it was raised and, where a late set split its gap, retracted, with the landing date that did so."""
+    path = log_path(spark, f"gap_events-{max_gap_h:g}h", base)
+    log = GapAlertLog(spark, path, max_gap_h)
+    run_available(read_stream(spark, base, "element_sets", max_files).writeStream.foreachBatch(log), f"{path}/checkpoint")
+    return log.events()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import state_dir
 
 
 def log_path(spark: SparkSession, job: str, base: str) -> str:
@@ -19,7 +19,7 @@ def log_path(spark: SparkSession, job: str, base: str) -> str:
     import hashlib
 
     digest = hashlib.sha256(base.encode()).hexdigest()[:16]
-    return work_dir(spark, f"streams/{job}/{digest}")
+    return state_dir(spark, f"streams/{job}/{digest}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sub_partitions: tuple[str, ...] = ()) -> None:
