@@ -9,7 +9,9 @@ aggregates whose partial aggregation runs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +38,12 @@ BAND_SETS: dict[str, list[tuple[str, float, float]]] = {
     "volume": [("v1", NEG_INF, 0.00200001), ("v2", 0.0021, 0.00300001), ("v3", 0.0031, 1)],
     "area": [("a1", NEG_INF, 0.099999), ("a2", 0.1000001, 0.5), ("a3", 0.5000001, 2.8)],
     "subarea": [("s1", NEG_INF, 0.015), ("s2", 0.014, 0.075), ("s3", 0.074, 0.1)],
+    "id": [("id1", NEG_INF, 40000), ("id2", 40000, 46000), ("id3", 46000, 52000)],
 }
 
+# What an observation is banded by; subareas divide the smallest area band.
+OBSERVATION_BANDS = {"mass": "mass_kg", "volume": "volume_m3", "area": "area_avg_m2", "subarea": "area_avg_m2"}
+
 # Coarse volume classes and the fine classes they sum.
 VOLUME_ROLLUP = {
     "small": ["pocket", "1U", "2U"],
@@ -76,6 +82,24 @@ def assign_to_bands(df: DataFrame, value: str, band_set: str) -> DataFrame:
     return df.join(bands, (v > F.col("lo")) & (v < F.col("hi")), "inner").drop("lo", "hi")
 
 
+def bands_of(values: dict[str, str] = OBSERVATION_BANDS) -> Column:
+    """All bands that a row falls into, as an array of (band_set, band).
+
+    ``values`` names the column that each band set divides.
+    """
+    def inside(column: str, lo: float, hi: float) -> Column:
+        value = F.col(column).cast("double")
+        return (value > F.lit(float(lo))) & (value < F.lit(float(hi)))
+
+    smallest = inside(values["area"], *BAND_SETS["area"][0][1:]) if "subarea" in values else None
+    found = []
+    for band_set, column in values.items():
+        for band, lo, hi in BAND_SETS[band_set]:
+            holds = inside(column, lo, hi) & smallest if band_set == "subarea" else inside(column, lo, hi)
+            found.append(F.when(holds, F.struct(F.lit(band_set).alias("band_set"), F.lit(band).alias("band"))))
+    return F.array_compact(F.array(*found))
+
+
 def band_counts(df: DataFrame, value: str, band_set: str, count_name: str) -> DataFrame:
     """Rows per band of ``band_set``, every band listed, zeros included."""
     counted = assign_to_bands(df.select(value), value, band_set).groupBy("band").agg(
@@ -191,11 +215,17 @@ def distinct_values(observations: DataFrame, listed=("shape", "rcs_size"), count
                       F.when(F.col("column_name").isin(list(listed)), F.col("values")).alias("values"))
 
 
-def radius_series(observations: DataFrame, bucket_h: int = 24) -> DataFrame:
-    """Mean orbital radius per object and time bucket of ``bucket_h`` hours."""
+def radius_series(observations: DataFrame, bucket_h: int = 24, groups: Sequence[str] = ()) -> DataFrame:
+    """Mean orbital radius per object and time bucket of ``bucket_h`` hours, within ``groups`` if given."""
     from ..functions.timecols import floor_to_step
 
     step = int(bucket_h) * 3600 * 1_000_000
-    return observations.groupBy("norad_id", floor_to_step("epoch", step).alias("bucket_start")).agg(
+    return observations.groupBy(*groups, "norad_id", floor_to_step("epoch", step).alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("radius_km").alias("mean_radius_km")
     )
+
+
+def band_radius_series(observations: DataFrame, bucket_h: int = 24) -> DataFrame:
+    """The radius series of each object within every band of its observations and its catalogue-number range."""
+    banded = observations.select("norad_id", "epoch", "radius_km", F.inline(bands_of({**OBSERVATION_BANDS, "id": "norad_id"})))
+    return radius_series(banded, bucket_h, ["band_set", "band"])

@@ -274,17 +274,8 @@ def mass_class_observations(spark: SparkSession, base: str, run: str = "analysis
 
 
 def assign_bands(spark: SparkSession, base: str, run: str = "analysis") -> DataFrame:
-    obs = _preset(Store(spark, base), "strict", run).select(
-        "request_id", "norad_id", "epoch", "mass_kg", "volume_m3", "area_avg_m2")
-    parts = []
-    for band_set, value in (("mass", "mass_kg"), ("volume", "volume_m3"), ("area", "area_avg_m2")):
-        parts.append(P.assign_to_bands(obs, value, band_set).withColumn("band_set", F.lit(band_set)))
-    inside_a1 = P.assign_to_bands(obs, "area_avg_m2", "area").where(F.col("band") == "a1").drop("band", "band_order")
-    parts.append(P.assign_to_bands(inside_a1, "area_avg_m2", "subarea").withColumn("band_set", F.lit("subarea")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("band_set", "band", "request_id", "norad_id", "epoch")
+    obs = _preset(Store(spark, base), "strict", run)
+    return obs.select(F.inline(P.bands_of()), "request_id", "norad_id", "epoch")
 
 
 def band_rollup(spark: SparkSession, base: str, run: str = "analysis") -> DataFrame:
@@ -316,6 +307,10 @@ def radius_series(spark: SparkSession, base: str, bucket_h: int = 24) -> DataFra
     return P.radius_series(_preset(Store(spark, base), "strict", "analysis"), bucket_h)
 
 
+def band_radius_series(spark: SparkSession, base: str, bucket_h: int = 24) -> DataFrame:
+    return P.band_radius_series(_preset(Store(spark, base), "strict"), bucket_h)
+
+
 # Distributions
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -342,6 +337,21 @@ def pair_histogram(spark: SparkSession, base: str, x: str = "gap_s", y: str = "p
     return D.pair_histogram(_preset(Store(spark, base), "short_gap"), x, y, bins)
 
 
+def measure_distributions(spark: SparkSession, base: str) -> DataFrame:
+    return D.measure_distributions(_preset(Store(spark, base), "short_gap"))
+
+
+def along_track_density(spark: SparkSession, base: str) -> DataFrame:
+    """Joint density of the along-track error and the whole position error."""
+    return D.kde_2d(_preset(Store(spark, base), "short_gap"), "pos_err_km", "err_along_km")
+
+
+def band_histograms(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
+    """Histograms of each observation band and, as band set ``object``, of each object."""
+    own = F.struct(F.lit("object").alias("band_set"), F.col("norad_id").cast("string").alias("band"))
+    return D.group_histograms(_preset(Store(spark, base), "strict"), F.array_append(P.bands_of(), own), bins=bins)
+
+
 def data_dictionary(spark: SparkSession, base: str) -> DataFrame:
     from ..sources.dictionary import data_dictionary as dictionary
 

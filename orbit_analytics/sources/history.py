@@ -28,13 +28,13 @@ def _nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c)).alias(c)
 
 
-def typed_history(element_sets: DataFrame) -> DataFrame:
-    """Typed element-set rows: parsed epoch and dates, NaN as null.
+def typed_columns(element_sets: DataFrame) -> DataFrame:
+    """Typed element-set rows: parsed epoch and dates (null where the text does not parse), NaN as null.
 
     Source bookkeeping (file, comment, creation and landing times, ...)
-    is dropped.  Rows whose epoch text does not parse are left out.
+    is dropped.
     """
-    typed = element_sets.select(
+    return element_sets.select(
         F.col("norad_cat_id").alias("norad_id"),
         parse_iso_ntz("epoch").alias("epoch"),
         "gp_id",
@@ -46,6 +46,11 @@ def typed_history(element_sets: DataFrame) -> DataFrame:
         "tle_line1",
         "tle_line2",
     )
+
+
+def typed_history(element_sets: DataFrame) -> DataFrame:
+    """Typed element-set rows, without those whose epoch text does not parse."""
+    typed = typed_columns(element_sets)
     return typed.where(F.col("epoch").isNotNull() & F.col("norad_id").isNotNull())
 
 

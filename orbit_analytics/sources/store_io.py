@@ -13,12 +13,14 @@ replaces the partial output instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .history import typed_columns
+from .landed_csv import empty_files, read_by_header
 from .tables import SCHEMAS
 
 # Columns of a history download as landed by the element-set service (CSV header names).
@@ -28,24 +30,29 @@ HISTORY_CSV_COLUMNS = [f.name for f in SCHEMAS["element_sets"].fields if f.name
 def read_history_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Element-set history from landed CSV downloads, typed by the declared schema.
 
-    Columns are found by their header names, in any order and case; missing
-    ones are null and unknown ones are left out.  Each path may have its own
-    order; files in one folder must agree, else the read fails.  Values that
-    don't fit their type become null.  The source file of each row is kept in
-    ``file``.
+    Columns are found by their header names; every file may have its own order.
+    Missing columns are null and unknown ones are left out.  Values that don't
+    fit their type become null.  The source file of each row is kept in ``file``.
     """
-    fields = [f for f in SCHEMAS["element_sets"].fields if f.name in HISTORY_CSV_COLUMNS]
-
-    def read(path: str) -> DataFrame:
-        # Element lines are fixed-column text: surrounding spaces are data.
-        landed = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("enforceSchema", False)
-                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-        named = {c.strip().lower(): c for c in landed.columns}
-        values = [(landed[f"`{named[f.name]}`"] if f.name in named else F.lit(None)).try_cast(f.dataType).alias(f.name)
-                  for f in fields]
-        return landed.select(*values, F.input_file_name().alias("file"))
-
-    return reduce(DataFrame.unionByName, map(read, [paths] if isinstance(paths, str) else paths))
+    landed = read_by_header(spark, paths, HISTORY_CSV_COLUMNS)
+    return landed.select(*[F.col(c).try_cast(SCHEMAS["element_sets"][c].dataType).alias(c) for c in HISTORY_CSV_COLUMNS], "file")
+
+
+class Imported(NamedTuple):
+    """Typed element sets, one row per record id, and the files that held none."""
+
+    history: DataFrame
+    empty_files: DataFrame
+
+
+def import_downloads(spark: SparkSession, paths: str | Iterable[str]) -> Imported:
+    """Load landed history downloads into one typed table, and report those that came back empty.
+
+    Rows with the same ``gp_id`` are copies.  A row whose epoch or date doesn't
+    parse stays, without it.
+    """
+    landed = read_history_csv(spark, paths)
+    return Imported(typed_columns(landed).dropDuplicates(["gp_id"]), empty_files(spark, paths, landed))
 
 
 PAGE_SCHEMA = T.StructType([

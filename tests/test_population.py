@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from orbit_analytics.operators import population as P
 from orbit_analytics.operators import quality as Q
 from orbit_analytics.sources import catalogue as C
@@ -79,3 +81,22 @@ def test_object_first_takes_earliest_non_null(spark):
     df = obs(spark, rows)
     r = P.object_first(df, ["name", "shape", "mass_kg"]).collect()[0]
     assert (r.name, r.shape, r.mass_kg) == ("late", "Cyl", 2.0)
+
+
+def test_bands_of_a_row_are_those_of_the_range_joins(spark):
+    edges = sorted({v for name in P.OBSERVATION_BANDS for _, lo, hi in P.BAND_SETS[name] for v in (lo, hi) if v > P.NEG_INF})
+    rows = [(i, float(v), float(v), float(v)) for i, v in enumerate([*edges, *[(a + b) / 2 for a, b in zip(edges, edges[1:])], -1])] + [(-1, None, None, None)]
+    df = spark.createDataFrame(rows, "i int, mass_kg double, volume_m3 double, area_avg_m2 double")
+    got = {tuple(r) for r in df.select("i", F.inline(P.bands_of())).collect()}
+    joined = {(r.i, name, r.band) for name, column in P.OBSERVATION_BANDS.items() for r in P.assign_to_bands(df, column, name).collect()}
+    small = {i for i, name, band in joined if (name, band) == ("area", "a1")}
+    assert got == {r for r in joined if r[1] != "subarea" or r[0] in small} and len(got) > 20
+
+
+def test_radius_series_within_bands(spark):
+    day = dt.datetime(2022, 1, 1)
+    rows = [(39000, day, 7000.0, 0.5), (39000, day + dt.timedelta(hours=5), 7010.0, 5.0), (45000, day, 6900.0, None), (60000, day, 1.0, None)]
+    df = spark.createDataFrame(rows, "norad_id bigint, epoch timestamp_ntz, radius_km double, mass_kg double")
+    df = df.withColumns({"volume_m3": F.lit(None).cast("double"), "area_avg_m2": F.lit(None).cast("double")})
+    got = {(r.band_set, r.band, r.norad_id): (r.n_rows, r.mean_radius_km) for r in P.band_radius_series(df).collect()}
+    assert got == {("mass", "pico", 39000): (1, 7000.0), ("mass", "nano", 39000): (1, 7010.0), ("id", "id1", 39000): (2, 7005.0), ("id", "id2", 45000): (1, 6900.0)}
