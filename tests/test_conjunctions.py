@@ -12,8 +12,9 @@ import pytest
 
 from orbit_analytics.functions.sgp4_arrow import sgp4_arrays
 from orbit_analytics.operators.conjunctions import MODEL, close_approaches, latest_elements, near_pairs
+from orbit_analytics.operators import covariance
 from orbit_analytics.operators.covariance import covariance_by_age
-from orbit_analytics.operators.residuals import decoded_sets
+from orbit_analytics.operators.residuals import decoded_sets, own_states
 from orbit_analytics.plans.store import Store
 
 START = dt.datetime(2023, 1, 1)
@@ -92,3 +93,12 @@ def test_covariances_equal_those_of_all_pairs(history):
         else:
             c = np.cov(own.T)
             assert found == pytest.approx([c[0, 0], c[1, 1], c[2, 2], c[0, 1], c[0, 2], c[1, 2]], rel=1e-6, abs=1e-6)
+
+
+def test_pairs_are_summed_up_where_they_are_formed(history, monkeypatch):
+    monkeypatch.setattr(covariance, "BLOCK_PAIRS", 500)
+    sets = own_states(decoded_sets(history.where("norad_id = 19950")))
+    parts = covariance.pair_moments(sets, 6).toPandas()
+    whole = covariance_by_age(history.where("norad_id = 19950")).toPandas()
+    assert parts["n"].sum() == whole["n_pairs"].sum() > 500
+    assert len(parts) < parts["n"].sum() / 2
