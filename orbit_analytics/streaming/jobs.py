@@ -19,14 +19,20 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import floor_to_step, ntz_micros, parse_iso_ntz, seconds_between
 from ..operators.pairing import DEFAULT_BUCKET_US, attach_previous
-from ..operators.residuals import RESIDUAL_COLUMNS, paired_sets, residuals_from_pairs
-from ..sources.history import clean_history
+from ..operators.residuals import PAIRING_INPUT_COLUMNS, RESIDUAL_COLUMNS, paired_sets, residuals_from_pairs
+from ..plans.sizing import broadcast_if_small
+from ..session import materialize
+from ..sources.history import DOUBLE_ELEMENTS, clean_history
 from ..sources.tables import SCHEMAS, table_path
 from .gap_log import GapAlertLog
 from .upsert_log import log_path, read_latest, run_available, write_batch
 
 LATE_AFTER_S = 3 * 86_400
 
+#: Landed columns that later batches read again.
+STORED_COLUMNS = ["norad_cat_id", "epoch", "gp_id", "object_id", "object_name", *DOUBLE_ELEMENTS, "rcs_size", "launch_date",
+                  "tle_line1", "tle_line2", "landed_at"]
+
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Landed table ``name`` as a stream of its files."""
@@ -124,57 +130,47 @@ class PairMaintainer:
         return F.floor(ntz_micros(parse_iso_ntz(ts)) / F.lit(self.bucket_us)).cast("long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
         # The history log is sliced by an object hash, so a batch reads only
         # the slices of the objects it touches.
-        write_batch(batch.withColumn("_slice", self._slice("norad_cat_id")), f"{self.path}/history", batch_id,
-                    ("_slice",))
-        touched = clean_history(batch).select("norad_id", "epoch").distinct()
-        touched_days = (batch.select(F.col("norad_cat_id").alias("norad_id"), self._bucket("epoch").alias("_day"))
+        write_batch(batch.select(*STORED_COLUMNS, self._slice("norad_cat_id").alias("_slice")), f"{self.path}/history",
+                    batch_id, ("_slice",))
+        log = self.spark.read.parquet(f"{self.path}/history").where(F.col("batch_id") <= batch_id)
+        # Of the first batch every set is new, and there is nothing to look up.
+        first = not log.where(F.col("batch_id") < batch_id).take(1)
+        landed = F.struct("gp_id", F.col("landed_at").isNull(), "landed_at")
+        extra = {"landed_at": F.min_by("landed_at", landed)} | ({} if first else {"touched": F.max("batch_id") == batch_id})
+        hist = clean_history(log if first else self._near(log, batch_id), PAIRING_INPUT_COLUMNS, self.bucket_us,
+                             ["landed_at", "batch_id"], extra)
+        if self.propagate:
+            hit = paired_sets(hist, keep=list(extra))
+        else:
+            hit = attach_previous(hist.select("norad_id", "epoch", "gp_id", "_bucket", *extra), ["gp_id", *extra])
+        if not first:
+            hit = materialize(hit).where(F.col("touched") | F.col("prev_touched"))
+        if self.propagate:
+            out = residuals_from_pairs(hit, keep=["landed_at"]).select(*RESIDUAL_COLUMNS, "gp_id", "landed_at")
+        else:
+            out = hit.select("norad_id", "epoch", "prev_epoch", "gp_id",
+                             seconds_between("prev_epoch", "epoch").alias("gap_s"), "landed_at")
+        write_batch(out, f"{self.path}/pairs", batch_id)
+
+    def _near(self, log: DataFrame, batch_id: int) -> DataFrame:
+        """Landed rows of the days that the batch touches and of the nearest non-empty days around them."""
+        log = log.withColumn("_day", self._bucket("epoch"))
+        touched_days = (log.where(F.col("batch_id") == batch_id).select(F.col("norad_cat_id").alias("norad_id"), "_day")
                         .where(F.col("_day").isNotNull()).distinct())
-        objects = touched_days.select("norad_id").distinct()
-        slices = [r["s"] for r in objects.select(self._slice("norad_id").alias("s")).distinct().collect()]
-        log = (self.spark.read.parquet(f"{self.path}/history")
-               .where((F.col("batch_id") <= batch_id) & F.col("_slice").isin(slices))
-               .drop("batch_id", "_slice").withColumn("_day", self._bucket("epoch")))
-        mine = log.join(objects.withColumnRenamed("norad_id", "norad_cat_id"), "norad_cat_id", "left_semi")
+        objects = touched_days.select(F.col("norad_id").alias("norad_cat_id")).distinct()
+        slices = [r["s"] for r in objects.select(self._slice("norad_cat_id").alias("s")).distinct().collect()]
+        mine = log.where(F.col("_slice").isin(slices)).join(broadcast_if_small(objects), "norad_cat_id", "left_semi")
         # Non-empty days of the touched objects: one row per (object, day).
         days = mine.select(F.col("norad_cat_id").alias("norad_id"), "_day").where(F.col("_day").isNotNull()).distinct()
         w = Window.partitionBy("norad_id").orderBy("_day")
         around = days.select("norad_id", "_day", F.lag("_day").over(w).alias("_before"),
                              F.lead("_day").over(w).alias("_after"))
         near = around.join(touched_days, ["norad_id", "_day"], "left_semi").select(
-            "norad_id", F.explode(F.array("_day", "_before", "_after")).alias("_day")
+            F.col("norad_id").alias("norad_cat_id"), F.explode(F.array("_day", "_before", "_after")).alias("_day")
         ).where(F.col("_day").isNotNull()).distinct()
-        rows = mine.join(near.withColumnRenamed("norad_id", "norad_cat_id"), ["norad_cat_id", "_day"], "left_semi")
-        # Read by the cleaning and the landing-time branches: kept in memory
-        # for this batch (recomputable from the log if an executor is lost).
-        rows = rows.drop("_day").persist()
-        hist = clean_history(rows)
-        landed = rows.groupBy("gp_id").agg(F.min("landed_at").alias("landed_at"))
-        marks = touched.withColumn("_t", F.lit(True))
-        if self.propagate:
-            paired = paired_sets(hist)
-        else:
-            paired = attach_previous(hist.select("norad_id", "epoch", "gp_id"), ["gp_id"])
-        hit = (paired.join(marks, ["norad_id", "epoch"], "left")
-               .join(marks.withColumnRenamed("epoch", "prev_epoch").withColumnRenamed("_t", "_tp"),
-                     ["norad_id", "prev_epoch"], "left")
-               .where(F.col("_t").isNotNull() | F.col("_tp").isNotNull()).drop("_t", "_tp"))
-        if self.propagate:
-            out = residuals_from_pairs(hit).select(*RESIDUAL_COLUMNS, "gp_id")
-        else:
-            out = hit.select("norad_id", "epoch", "prev_epoch", "gp_id",
-                             seconds_between("prev_epoch", "epoch").alias("gap_s"))
-        out = out.join(landed, "gp_id", "left")
-        write_batch(out, f"{self.path}/pairs", batch_id)
-        rows.unpersist()
+        return mine.join(broadcast_if_small(near), ["norad_cat_id", "_day"], "left_semi")
 
 
 def _maintain_pairs(spark: SparkSession, base: str, job: str, propagate: bool, max_files: int | None = None) -> str:
