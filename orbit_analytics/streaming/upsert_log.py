@@ -8,9 +8,13 @@ The current table is the latest row per key across all batches.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.sizing import broadcast_if_small
 from ..session import state_dir
 
 
@@ -35,7 +39,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sub_partitions: tuple[s
 
 def read_latest(spark: SparkSession, path: str, key: list[str], schema: str | None = None,
                 max_batch: int | None = None) -> DataFrame:
-    """The latest row per ``key`` in the log at ``path`` (empty when nothing was written)."""
+    """The latest row per ``key`` in the log at ``path`` (empty when nothing was written).
+
+    A batch holds a key once.  Only keys are shuffled to find those that several
+    batches hold; the rows themselves stay where they are unless such keys are many.
+    """
     try:
         log = spark.read.parquet(path)
     except Exception:
@@ -45,8 +53,13 @@ def read_latest(spark: SparkSession, path: str, key: list[str], schema: str | No
     if max_batch is not None:
         log = log.where(F.col("batch_id") <= max_batch)
     cols = [c for c in log.columns if c not in key and c != "batch_id"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
-    return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    if len(log.select("batch_id").distinct().take(2)) < 2:
+        return log.select(*key, *cols)
+    batches = log.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.max("batch_id").alias("_latest"), F.count("*").alias("_n"))
+    repeated = broadcast_if_small(batches.where("_n > 1").drop("_n"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    latest = log.join(repeated, same & (F.col("batch_id") < F.col("_latest")), "left_anti")
+    return latest.select(*key, *cols)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -14,6 +14,7 @@ from orbit_analytics.operators.residuals import tracking_residuals
 from orbit_analytics.sources.history import clean_history
 from orbit_analytics.sources.tables import read_table, table_path
 from orbit_analytics.streaming import jobs as S
+from orbit_analytics.streaming.upsert_log import read_latest, write_batch
 
 from .compare import diff, rows_of_spark
 
@@ -67,3 +68,12 @@ def test_rerun_changes_nothing(spark, landed):
     cols, a = rows_of_spark(first)
     _, b = rows_of_spark(S.stream_residuals(spark, folder, max_files=1))
     assert a == b
+
+
+def test_only_keys_are_shuffled_to_find_the_latest_rows(spark, tmp_path):
+    path = str(tmp_path / "log")
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id long, note string"), path, 0)
+    first = read_latest(spark, path, ["id"])
+    assert "Exchange" not in first._jdf.queryExecution().toString() and first.count() == 3
+    write_batch(spark.createDataFrame([(2, "d"), (None, None)], "id long, note string"), path, 1)
+    assert sorted(read_latest(spark, path, ["id"]).collect(), key=str) == [(1, "a"), (2, "d"), (None, None)]
