@@ -14,8 +14,8 @@ from ..operators import distributions as D
 from ..operators import population as P
 from ..operators import quality as Q
 from ..sources.catalogue import CATALOGUE_COLUMNS
-from ..sources.dictionary import data_dictionary
-from ..operators.residuals import RESIDUAL_COLUMNS
+from ..sources.dictionary import SAMPLE_POSITION, data_dictionary
+from ..operators.residuals import RESIDUAL_COLUMNS, paired_sets, residuals_from_pairs
 from ..session import materialize
 from .sizing import scalar_row
 from .store import Store
@@ -131,12 +131,22 @@ def analysis_report(spark: SparkSession, base: str, run: str = "analysis") -> Da
     return out
 
 
+def first_residuals(history: DataFrame, n: int) -> DataFrame:
+    """The ``n`` residuals that come first by object and epoch.
+
+    Each pair gives one residual, so the pairs are picked before any is propagated.
+    They are written first: Spark would else move the propagation ahead of the limit.
+    """
+    pairs = materialize(paired_sets(history).orderBy("norad_id", "epoch").limit(n))
+    return residuals_from_pairs(pairs).select(*RESIDUAL_COLUMNS)
+
+
 def data_tables_report(spark: SparkSession, base: str) -> DataFrame:
     """Data dictionaries of the catalogue and residual columns, and the shape prevalence table."""
     s = Store(spark, base)
     cat_dict = data_dictionary(s.catalogue.select(*CATALOGUE_COLUMNS), ["norad_id"]).withColumn(
         "section", F.lit("catalogue_columns"))
-    res_dict = data_dictionary(s.residuals.select(*RESIDUAL_COLUMNS), ["norad_id", "epoch"]).withColumn(
+    res_dict = data_dictionary(first_residuals(s.pairing_history, SAMPLE_POSITION + 1), ["norad_id", "epoch"]).withColumn(
         "section", F.lit("residual_columns"))
     learning = Q.apply_preset(s.run_observations("learning"), "learning")
     prev = P.shape_prevalence(P.object_first(learning)).select(

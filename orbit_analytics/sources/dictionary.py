@@ -52,6 +52,9 @@ COLUMN_NOTES: dict[str, tuple[str | None, str]] = {
     "radius_km": ("km", "distance from the earth's centre"),
 }
 
+#: Place of the row that sample values come from, counted from 0.
+SAMPLE_POSITION = 10
+
 _SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("position", T.IntegerType()),
@@ -61,7 +64,7 @@ _SCHEMA = T.StructType([
 ])
 
 
-def data_dictionary(df: DataFrame, order: list[str], sample_position: int = 10) -> DataFrame:
+def data_dictionary(df: DataFrame, order: list[str], sample_position: int = SAMPLE_POSITION) -> DataFrame:
     """One row per column of ``df`` with a sample value from the row at ``sample_position``.
 
     The sample row is found by a top-k sort (the first ``sample_position

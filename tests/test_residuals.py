@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbit_analytics.operators.residuals import decode_elements, propagate_states, tracking_residuals
+from orbit_analytics.plans.reports import first_residuals
 
 # The published example pair of one object, in the two padding styles of line 2.
 PREVIOUS = (
@@ -98,3 +99,12 @@ def test_rows_per_object_are_epochs_minus_one(spark):
     counts = {r.norad_id: r["count"] for r in out.groupBy("norad_id").count().collect()}
     assert counts == {39416: 2}
     assert out.where(F.col("gap_s") <= 0).count() == 0
+
+
+def test_only_the_first_pairs_are_propagated_for_the_first_residuals(spark):
+    rows = [(norad, dt.datetime(2016, 1, 1 + i), norad * 10 + i, *r[3:]) for norad in (7, 5) for i, r in enumerate(pair_rows() * 3)]
+    first = first_residuals(history(spark, rows), 4)
+    want = tracking_residuals(history(spark, rows)).orderBy("norad_id", "epoch").limit(4)
+    assert first.orderBy("norad_id", "epoch").collect() == want.collect()
+    plan = first._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrowEvalPython" in plan and "Window" not in plan
