@@ -66,13 +66,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words.
+    """Repeat or leave out documents so that each source has its share of the words of every language.
 
-    A null source is a source of its own; documents without words or text are
-    drawn like others; repeated rows are taken equally often; an empty table
-    gives an empty one.
+    Languages are mixed apart, so that none gives way to another because of its
+    sources.  A null source is a source of its own, and a null language a
+    language of its own; documents without words or text are drawn like others;
+    repeated rows are taken equally often; an empty table gives an empty one.
     """
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id", "row_hash").agg(F.max("copies").alias("copies"))
+    copies = mix_sources(docs, within=("lang",)).where("copies > 0").groupBy("doc_id", "row_hash").agg(F.max("copies").alias("copies"))
     copies = counted_broadcast(copies.withColumnRenamed("doc_id", "mixed_id"))
     rows = keyed(docs, doc_id=F.col("doc_id"), own_hash=F.xxhash64("doc_id", "text"))
     same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("own_hash") == F.col("row_hash"))

@@ -39,3 +39,15 @@ def test_documents_without_known_languages_stay(spark, make_docs, lang):
     docs = make_docs(["some words", "12 !", None, "другие слова", ""], langs=[lang] * 5)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(0, lang), (3, lang)]
+
+
+def test_found_languages_decide_the_mix(spark, make_docs):
+    english = "the house and the river are old but the people who live there are young and happy with it"
+    german = "das Haus und der Fluss sind alt aber die Leute die dort wohnen sind jung und damit zufrieden"
+    texts = [f"{english if n < 40 else german} {n}" for n in range(80)]
+    known = [("en" if n < 40 else "de") if n % 4 else None for n in range(80)]
+    docs = make_docs(texts, langs=known, sources=["a" if n < 40 else "b" for n in range(80)])
+    docs = corpus_pipeline.keep_known_languages(spark, docs, "").checkpoint()
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").groupBy("lang").count().collect()
+    # Source "a" weighs three times as much as "b", but each is the only one of its language.
+    assert sorted((r.lang, r["count"]) for r in mixed) == [("de", 60), ("en", 60)]
