@@ -5,9 +5,11 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from orbit_analytics.llm.batches import small_batches
 from orbit_analytics.llm.encoding import encoder
 from orbit_analytics.llm.folders import new_folder
 from orbit_analytics.llm.packing import cut_lengths, pack_documents
@@ -86,5 +88,17 @@ def test_cuts_keep_padding_low():
         assert all(2048 - 2048 // p * p <= 0.02 * 2048 + 2048 // p for p in pieces)
 
 
+def test_rows_come_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    rows = spark.range(2500).repartition(1).mapInArrow(sizes, "n long")
+    with small_batches(spark):
+        small = rows.checkpoint()
+    assert sorted(r.n for r in small.collect()) == [500, 1000, 1000]
+    assert [r.n for r in rows.collect()] == [2500]
+
+
 def test_packing_an_empty_table(make_docs, tokenizer):
     assert pack_documents(make_docs(["x"]).limit(0), tokenizer).count() == 0
