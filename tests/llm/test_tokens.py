@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orbit_analytics.llm.batches import small_batches
-from orbit_analytics.llm.encoding import encoder
+from orbit_analytics.llm.encoding import TextEncoder, encoder
 from orbit_analytics.llm.folders import new_folder
 from orbit_analytics.llm.packing import cut_lengths, pack_documents
 from orbit_analytics.llm.token_files import read_token_files, write_token_files
@@ -46,6 +46,17 @@ def test_encoder_forgets_rare_words(tokenizer, plain, monkeypatch):
     encode.forget()
 
 
+def test_encoder_keeps_usual_words_for_the_next_task(tokenizer, plain, monkeypatch):
+    monkeypatch.setattr("orbit_analytics.llm.encoding.KEPT_WORDS", 2)
+    encode = TextEncoder(tokenizer)
+    for i in range(3):
+        encode.encode([f"so often usual common rare{i}"])
+    encode.forget()
+    assert len(encode.words) == 2 and encode.words.keys() <= {"often", "usual", "common"}
+    text = "an often usual common text"
+    assert np.frombuffer(encode.encode([text])[0], encode.dtype).tolist() == plain(text)
+
+
 def test_files_round_trip(spark, make_docs, tokenizer, plain, odd_texts):
     docs, folder = make_docs(odd_texts), new_folder(spark, "tokens")
     rows = read_token_files(write_token_files(docs, folder, tokenizer, end_id=0), folder).collect()
